@@ -246,3 +246,35 @@ select state, d as as_of_date, count(*) as new_people
 from p where e <> '' and d > (select min(as_of_date) from user_pulls)
 group by 1, 2
 """
+
+
+USER_SLICE_COLUMNS = ("as_of_date", "state", "id", "email", "join_at", "phone_number", "first_name", "last_name",
+                      "county", "zip_code", "source_code", "regional_admin", "shifted", "training", "role")
+
+
+def land_user_slice(users: DataFrame, as_of: str) -> DataFrame:
+    """One day's account pull as a typed slice; rerun copies collapse.
+
+    Text stays exactly as pulled; ``join_at`` is the join date read as UTC
+    when it has one of the two accepted forms, else NULL.  No row is dropped.
+    """
+    day = users.filter(F.col("as_of_date") == F.lit(as_of).cast("date")).drop("loaded_at").distinct()
+    return day.select(*[read_timestamp_utc("join_date").alias("join_at") if c == "join_at" else F.col(c)
+                        for c in USER_SLICE_COLUMNS])
+
+
+LAND_USER_SNAPSHOT_SQL = """
+select as_of_date, state, id, email,
+  case when regexp_full_match(join_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?')
+         then try_cast(join_date as timestamp)
+       when regexp_full_match(join_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+         then try_cast(replace(replace(join_date, 'T', ' '), 'Z', '') as timestamp)
+  end as join_at,
+  phone_number, first_name, last_name, county, zip_code, source_code, regional_admin, shifted, training, role
+from (select distinct * exclude (loaded_at) from user_pulls where as_of_date = date '2026-08-19')
+"""
+
+APPROX_PEOPLE_BY_STATE_SQL = f"""
+select state, count(distinct lower(regexp_replace(email, {_TRIM}, '', 'g'))) as people_est
+from user_pulls where lower(regexp_replace(email, {_TRIM}, '', 'g')) <> '' group by state
+"""
