@@ -114,3 +114,9 @@ def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [read_table(spark, data_dir, n) for n in
               ("user_pulls", "shift_pulls", "board_cards", "board_sources", "tracker_grid", "form_records")]
     return monitor.sync_health(*tables)
+
+
+def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accounts linked through shared emails or phones, as clusters."""
+    from rollcall.operators.graph import shared_contact_clusters as clusters
+    return clusters(_users(spark, data_dir))
