@@ -58,13 +58,30 @@ class Entity:
         return F.lit(True)
 
 
-READERS = {"text": P.text_sql, "long": P.long_sql, "flag": P.flag_sql, "first": P.first_sql,
-           "email": lambda v: EMAIL_SQL.format(P.text_sql(v))}
 # Email join key as SQL: edge-trimmed (Unicode spaces too), lower-cased, NULL when empty.
 EMAIL_SQL = ("nullif(lower(regexp_replace({}, '^[\\\\s\\\\x{{0B}}\\\\p{{Z}}\\\\x{{85}}\\\\x{{1C}}-\\\\x{{1F}}]+|"
              "[\\\\s\\\\x{{0B}}\\\\p{{Z}}\\\\x{{85}}\\\\x{{1C}}-\\\\x{{1F}}]+$', '')), '')")
 
 
+def _typed_read(kind: str, x: str) -> str:
+    """SQL reading slot ``x`` (its variant ``x``, type ``x_t``, text ``x_s``, number ``x_d``)."""
+    t, txt, d = f"{x}_t", f"{x}_s", f"{x}_d"
+    scalar = f"({x} IS NOT NULL AND NOT startswith({t}, 'ARRAY') AND NOT startswith({t}, 'OBJECT'))"
+    text = (f"(CASE WHEN NOT {scalar} THEN CAST(NULL AS STRING) WHEN {t} IN ('DOUBLE', 'FLOAT') AND {d} = floor({d}) "
+            f"THEN CAST(CAST({d} AS BIGINT) AS STRING) ELSE {txt} END)")
+    if kind == "text":
+        return text
+    if kind == "email":
+        return EMAIL_SQL.format(text)
+    if kind == "long":
+        return f"try_cast(round(coalesce({d}, try_cast({text} AS DOUBLE))) AS BIGINT)"
+    if kind == "flag":
+        return f"coalesce({t} = 'BOOLEAN' AND try_variant_get({x}, '$', 'boolean'), false)"
+    if kind == "first":
+        return f"(CASE WHEN startswith({t}, 'ARRAY') THEN try_variant_get({x}, '$[0]', 'string') END)"
+    raise ValueError(kind)
+
+
 def entity_sources(entity: Entity, sources: DataFrame, records: DataFrame) -> DataFrame:
     """Current records of the entity's tables in enabled bases, registry attached."""
     reg = (sources.filter(F.col("enabled") & (F.col("base_type") == entity.base_type))
@@ -82,27 +99,37 @@ def harmonize(entity: Entity, sources: DataFrame, records: DataFrame) -> DataFra
     """Stack every enabled source's current records under the entity contract.
 
     Every branch starts with state (from the registry), base key, base id,
-    record id, creation and sync time.  Each display name is looked up once;
-    a registry override (a column name, or null for none) beats the
-    contract's own candidates.  No sources gives an empty table with the full
+    record id, creation and sync time.  Per record and contract column one
+    payload value is chosen: a registry override (a column name, or null
+    for none) beats the contract's candidates, the first present of which
+    wins.  That value's type, text and number are derived once, then read
+    as the column's type.  No sources gives an empty table with the full
     schema.
     """
     rows = entity_sources(entity, sources, records)
-    keys = sorted({k for t in entity.targets for k in t.sources})
-    slot = {k: f"_k{i}" for i, k in enumerate(keys)}
     base = ["_reg_state", "_reg_prefix", "base_id", "airtable_record_id", "airtable_created_time", "synced_at",
             "table_name", "_m", "_ov"]
-    rows = rows.select(*base, *[F.expr(P.value_sql("_m", k)).alias(slot[k]) for k in keys])
+    present = "map_filter(_m, (k, v) -> schema_of_variant(v) <> 'VOID')"
+    named = (f"transform(map_entries(_mp), e -> named_struct('k', {P.SANITIZE_SQL.format(n='e.key')}, "
+             "'v', e.value))")
+    rows = rows.select(*base, F.expr(present).alias("_mp")).select(*base, "_mp", F.expr(named).alias("_es"))
+    picks = []
+    for i, t in enumerate(entity.targets):
+        name = P.sql_string(t.name)
+        default = "coalesce(" + ", ".join(f"try_element_at(_mp, {P.sql_string(k)})" for k in t.sources) + ")"
+        forced = f"try_element_at(filter(_es, e -> e.k = try_element_at(_ov, {name})), 1).v"
+        picks.append(F.expr(f"CASE WHEN map_contains_key(_ov, {name}) THEN {forced} ELSE {default} END").alias(f"_x{i}"))
+    rows = rows.select(*base, *picks)
+    parts = []
+    for i in range(len(entity.targets)):
+        x = f"_x{i}"
+        parts += [F.col(x), F.schema_of_variant(x).alias(f"{x}_t"), F.col(x).cast("string").alias(f"{x}_s"),
+                  F.try_variant_get(x, "$", "double").alias(f"{x}_d")]
+    rows = rows.select(*base, *parts)
     cols = [F.col("_reg_state").alias("state"), F.col("_reg_prefix").alias("base_key"), F.col("base_id"),
             F.col("airtable_record_id").alias("record_id"), F.col("airtable_created_time").alias("created_at"),
             F.col("synced_at")]
-    for t in entity.targets:
-        read = READERS[t.kind]
-        default = read("coalesce(" + ", ".join(slot[k] for k in t.sources) + ")") if len(t.sources) > 1 \
-            else read(slot[t.sources[0]])
-        name = P.sql_string(t.name)
-        forced = read(P.by_column_name_sql("_m", f"try_element_at(_ov, {name})"))
-        cols.append(F.expr(f"CASE WHEN map_contains_key(_ov, {name}) THEN {forced} ELSE {default} END").alias(t.name))
+    cols += [F.expr(_typed_read(t.kind, f"_x{i}")).alias(t.name) for i, t in enumerate(entity.targets)]
     return rows.select(*cols, "table_name", "_m")
 
 

@@ -63,20 +63,23 @@ def entity_lifetime(users: DataFrame) -> DataFrame:
     """Every person ever pulled: newest attributes, first and last seen, codes ever.
 
     The newest row has the latest day, then the highest id (NULL last).
-    ``is_in_latest`` tells whether the person is on their state's newest day.
+    ``is_in_latest`` tells whether the person is on their state's newest day,
+    which holds exactly when their last seen day is that day; so the people
+    are aggregated first and only the one-row-per-state maxima are joined.
     """
-    rows = _marked_on_latest(users.withColumn("email", email_key("email")).filter(F.col("email").isNotNull()))
+    rows = users.withColumn("email", email_key("email")).filter(F.col("email").isNotNull())
     code = F.lower(F.col("source_code"))
     agg = rows.groupBy("state", "email").agg(
         F.max(F.struct("as_of_date", "id", "source_code")).alias("_n"),
         F.min("as_of_date").alias("first_seen_date"),
         F.max("as_of_date").alias("last_seen_date"),
         F.array_sort(F.collect_set(F.when(code != "", code))).alias("source_codes_ever"),
-        F.bool_or("_on_latest").alias("is_in_latest"),
     )
-    return agg.select("state", "email", F.col("_n.id").alias("latest_id"),
-                      F.col("_n.source_code").alias("latest_source_code"),
-                      "first_seen_date", "last_seen_date", "source_codes_ever", "is_in_latest")
+    latest = F.broadcast(scope_latest_dates(users, ["state"]).withColumnRenamed("as_of_date", "_latest"))
+    return agg.join(latest, on="state").select(
+        "state", "email", F.col("_n.id").alias("latest_id"), F.col("_n.source_code").alias("latest_source_code"),
+        "first_seen_date", "last_seen_date", "source_codes_ever",
+        (F.col("last_seen_date") == F.col("_latest")).alias("is_in_latest"))
 
 
 def newest_person_rows(users: DataFrame, *columns: str) -> DataFrame:

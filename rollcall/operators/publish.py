@@ -178,21 +178,20 @@ def route_to_targets(users: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _newest_people(users: DataFrame) -> DataFrame:
     """Per person: newest row's attributes, first and last seen, codes ever, presence on the latest day."""
-    latest = F.broadcast(scope_latest_dates(users, ["state"]).withColumnRenamed("as_of_date", "_latest"))
-    rows = (users.withColumn("email_raw", F.col("email")).withColumn("email", email_key("email"))
-            .filter(F.col("email").isNotNull()).join(latest, on="state"))
+    rows = users.withColumn("email_raw", F.col("email")).withColumn("email", email_key("email")).filter(
+        F.col("email").isNotNull())
     code = F.lower(F.col("source_code"))
     agg = rows.groupBy("state", "email").agg(
         F.max(F.struct("as_of_date", "id", "source_code", "first_name", "last_name", "phone_number", "county",
                        "zip_code", "role", "training", "join_date", "shifted", "email_raw")).alias("_n"),
         F.min("as_of_date").alias("first_seen_date"), F.max("as_of_date").alias("last_seen_date"),
-        F.array_sort(F.collect_set(F.when(code != "", code))).alias("source_codes_ever"),
-        F.bool_or(F.col("as_of_date") == F.col("_latest")).alias("is_active"),
-        F.max("_latest").alias("ptv_as_of_date"))
+        F.array_sort(F.collect_set(F.when(code != "", code))).alias("source_codes_ever"))
+    latest = F.broadcast(scope_latest_dates(users, ["state"]).withColumnRenamed("as_of_date", "ptv_as_of_date"))
+    agg = agg.join(latest, on="state")
     return agg.select("state", "email", *[F.col(f"_n.{c}").alias(c) for c in (
         "id", "source_code", "first_name", "last_name", "phone_number", "county", "zip_code", "role", "training",
         "join_date", "shifted", "email_raw")], "first_seen_date", "last_seen_date", "source_codes_ever",
-        "is_active", "ptv_as_of_date")
+        (F.col("last_seen_date") == F.col("ptv_as_of_date")).alias("is_active"), "ptv_as_of_date")
 
 
 def unregistered_codes(users: DataFrame, targets: DataFrame, minimum: int = MIN_PEOPLE_FOR_TARGET) -> DataFrame:
