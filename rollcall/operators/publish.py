@@ -322,3 +322,29 @@ def pull_log(regression: DataFrame, as_of: str, run_at: str) -> DataFrame:
         F.lit(None).cast("long").alias("skipped_blank"), F.lit(None).cast("long").alias("skipped_dupe_exact"),
         F.lit(None).cast("long").alias("case_variants"), F.lit(None).cast("string").alias("skipped_keys"),
         F.lit(None).cast("string").alias("detail"))
+
+
+# Flags that are not partner organisations even when marked external.
+NOT_PARTNER_CODES = ("previous_years", "quiz", "actionnetwork")
+
+
+def seed_partner_targets(users: DataFrame, external_codes: DataFrame) -> DataFrame:
+    """Proposed partner export targets from codes flagged external.
+
+    Codes of current accounts are grouped case-insensitively; the spelling
+    held by the most current rows names the group.  Only codes flagged
+    external (``external_codes.source_code``, any case) are proposed, with a
+    slug key, a sheet title and the number of current rows holding them.
+    """
+    cur = latest_snapshot(users).filter(F.col("source_code").isNotNull() & (F.col("source_code") != ""))
+    spelled = cur.groupBy("source_code").agg(F.count(F.lit(1)).alias("cnt"))
+    grouped = spelled.groupBy(F.lower("source_code").alias("code_lower")).agg(
+        F.max(F.struct("cnt", "source_code")).alias("_top"), F.sum("cnt").alias("people"))
+    external = external_codes.select(F.lower("source_code").alias("code_lower")).distinct()
+    picked = grouped.join(F.broadcast(external), on="code_lower", how="left_semi").filter(
+        ~F.col("code_lower").isin(list(NOT_PARTNER_CODES)))
+    return picked.select(
+        F.regexp_replace("code_lower", "[^a-z0-9]+", "-").alias("target_key"), F.lit("partner").alias("target_type"),
+        F.concat(F.lit("Volunteers - "), F.col("_top.source_code")).alias("sheet_title"),
+        F.array("code_lower").alias("source_codes"), F.col("_top.source_code").alias("canonical"),
+        F.col("people").cast("long").alias("people"))
