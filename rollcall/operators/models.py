@@ -31,7 +31,14 @@ def attendance_model(signups: DataFrame, holdout: float = 0.25) -> DataFrame:
         F.when(F.col("attended") == "YES", 1.0).when(F.col("attended") == "NO", 0.0).alias("label"))
     rows = rows.fillna({"role": "unknown"})
     labelled = rows.filter(F.col("label").isNotNull())
+    if labelled.select("label").distinct().limit(2).count() < 2:
+        return rows.select("as_of_date", "state", "registration_id", "training_id", "schedule_id", "role", "attended",
+                           F.lit(None).cast("double").alias("p_attend"),
+                           F.lit(None).cast("boolean").alias("predicted_attend"),
+                           F.lit(None).cast("double").alias("holdout_accuracy"))
     train, test = labelled.randomSplit([1 - holdout, holdout], seed=SEED)
+    if train.select("label").distinct().limit(2).count() < 2 or test.limit(1).count() == 0:
+        train, test = labelled, labelled
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="role", outputCol="role_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["role_ix"], outputCols=["role_vec"], handleInvalid="keep"),
@@ -57,7 +64,15 @@ def incident_category_model(incidents: DataFrame, holdout: float = 0.25) -> Data
     rows = incidents.select("base_id", "record_id", "category", F.coalesce("description", F.lit("")).alias("text"),
                             F.lower(F.trim("category")).alias("label_text"))
     labelled = rows.filter(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
+    classes = [r.label_text for r in labelled.select("label_text").distinct().limit(2).collect()]
+    if len(classes) < 2:
+        only = F.lit(classes[0] if classes else None).cast("string")
+        return rows.select("base_id", "record_id", "category", only.alias("suggested_category"),
+                           F.when(only.isNotNull(), F.lit(1.0)).alias("confidence"),
+                           F.lit(None).cast("double").alias("holdout_accuracy"))
     train, test = labelled.randomSplit([1 - holdout, holdout], seed=SEED)
+    if train.select("label_text").distinct().limit(2).count() < 2 or test.limit(1).count() == 0:
+        train, test = labelled, None
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip").fit(labelled)
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+"),
@@ -66,8 +81,10 @@ def incident_category_model(incidents: DataFrame, holdout: float = 0.25) -> Data
         LogisticRegression(maxIter=60, regParam=0.05, family="multinomial"),
     ])
     model = pipe.fit(indexer.transform(train))
-    test_scored = model.transform(indexer.transform(test))
-    accuracy = test_scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    accuracy = None
+    if test is not None:
+        test_scored = model.transform(indexer.transform(test))
+        accuracy = test_scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     labels = indexer.labels
     scored = model.transform(rows)
     label_of = F.array(*[F.lit(x) for x in labels])
