@@ -1,0 +1,39 @@
+"""Typed form capture naming and typing, and the event export's summaries."""
+
+from pyspark.sql import functions as F
+
+from rollcall.plans import sheets
+from rollcall.sources import capture
+
+from tests.compare import data_dir
+
+
+def test_column_names_collide_in_schema_order():
+    assert capture.column_names(["Zip Code", "zip-code", "2nd", "???", "Zip_Code"]) == [
+        "zip_code", "zip_code_2", "_2nd", "_unnamed", "zip_code_3"]
+
+
+def test_typed_table_follows_catalog(spark):
+    # Made-up captured records of one table, with a drifted payload and an absent field.
+    recs = spark.createDataFrame([
+        ("2026-08-17", "b1", "T", "r1", '{"Score": 4.5, "Count": 2.5, "Done": true, "When": "2026-08-01T10:00:00.000Z", "Tags": ["x"]}'),
+        ("2026-08-17", "b1", "T", "r2", '{"Score": "n/a", "Done": "yes"}'),
+    ], "as_of_date string, base_id string, table_name string, airtable_record_id string, fields string") \
+        .withColumn("as_of_date", F.to_date("as_of_date")).withColumn("synced_at", F.current_timestamp()) \
+        .withColumn("airtable_created_time", F.current_timestamp())
+    fields = [("Score", "number"), ("Count", "count"), ("Done", "checkbox"), ("When", "dateTime"),
+              ("Tags", "multipleSelects"), ("Missing", "singleLineText")]
+    out = {r._airtable_record_id: r for r in capture.typed_table(recs, "b1", "T", fields).collect()}
+    assert out["r1"].score == 4.5 and out["r1"]["count"] == 3 and out["r1"].done is True
+    assert str(out["r1"].when) == "2026-08-01 10:00:00" and out["r1"].tags == '["x"]' and out["r1"].missing is None
+    assert out["r2"].score is None and out["r2"].done is False and out["r2"]["count"] is None
+
+
+def test_event_export_summaries_add_up(spark):
+    out = sheets.event_signup_export(spark, data_dir("sf0.01")).cache()
+    people = out.filter(F.col("kind") == "signup").groupBy("state", "training_id").count()
+    totals = out.filter(F.col("kind") == "total").select("state", "training_id", "signups")
+    joined = people.join(totals, ["state", "training_id"])
+    assert joined.count() == totals.count() > 0
+    assert joined.filter(F.col("count") != F.col("signups")).count() == 0
+    out.unpersist()
