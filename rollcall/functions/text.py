@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 # every Unicode space separator (no-break space, thin spaces, ideographic
 # space...), NEL and the four information separators.
 WS_CLASS = r"[\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]"
-_EDGE_WS = rf"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters spelled out, for trimming without a regular expression:
+# tab, line feed, vertical tab, form feed, carriage return, the four
+# information separators, space, NEL, no-break space, ogham space mark,
+# the spaces U+2000 to U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WS_CHARS = "".join(chr(c) for c in (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0,
+                                    0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 # Contact pattern used to find an email inside free text; \w is Unicode.
 EMAIL_IN_TEXT = r"(?U)[\w.+-]+@[\w-]+\.[\w.-]*\w"
@@ -26,8 +32,12 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing whitespace, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing whitespace, Unicode spaces included.
+
+    A character-set trim rather than a regular expression: same result,
+    a fraction of the cost on every email and name of every pull.
+    """
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c) -> Column:
