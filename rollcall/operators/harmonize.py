@@ -265,10 +265,16 @@ def flag_membership(df: DataFrame, keys: DataFrame, on=("state", "email"), name:
         name, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
-def shifted_volunteers(sources: DataFrame, records: DataFrame, users: DataFrame) -> DataFrame:
-    """Form-side volunteer contacts, flagged when they are a current platform account."""
+def shifted_volunteers(sources: DataFrame, records: DataFrame, users: DataFrame | None = None,
+                       current_keys: DataFrame | None = None) -> DataFrame:
+    """Form-side volunteer contacts, flagged when they are a current platform account.
+
+    ``current_keys`` (state, email) may be passed when the caller already
+    holds the current accounts, which saves another pass over the pulls.
+    """
     rows = _finish(harmonize(SHIFTED_VOLUNTEERS, sources, records), SHIFTED_VOLUNTEERS)
-    out = flag_membership(rows, current_user_keys(users))
+    keys = current_keys if current_keys is not None else current_user_keys(users)
+    out = flag_membership(rows, keys)
     return out.select(*COMMON_COLUMNS, *[t.name for t in SHIFTED_VOLUNTEERS.targets], "in_ptv")
 
 

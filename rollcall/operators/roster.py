@@ -30,9 +30,10 @@ def _cycle(ts: Column) -> Column:
     return F.coalesce(ts >= F.to_timestamp(F.lit(CYCLE_START)), F.lit(False))
 
 
-def platform_branch(users: DataFrame) -> DataFrame:
+def platform_branch(users: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """Every person ever pulled from the platform, with bulk-upload flags."""
-    people = _newest_people(users).withColumn("joined_at", read_timestamp_utc("join_date"))
+    people = (people if people is not None else _newest_people(users)).withColumn(
+        "joined_at", read_timestamp_utc("join_date"))
     hour = F.date_trunc("hour", "joined_at")
     bursts = (people.filter(F.col("joined_at").isNotNull()).groupBy("state", hour.alias("_h"))
               .agg(F.count(F.lit(1)).alias("_hour_joins")))
@@ -114,14 +115,20 @@ def board_branch(cards: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def merge_by_precedence(*branches: DataFrame, keys=("state", "email")) -> DataFrame:
-    """Each key lands once, from the first branch that holds it; whole rows win."""
-    out = branches[0]
-    seen = branches[0].select(*keys)
-    for b in branches[1:]:
-        fresh = b.join(seen, on=list(keys), how="left_anti")
-        out = out.unionByName(fresh)
-        seen = seen.unionByName(b.select(*keys))
-    return out
+    """Each key lands once, from the first branch that holds it; whole rows win.
+
+    The branches are stacked with their rank and one grouped
+    ``min(struct(rank, row))`` keeps the best-ranked row per key: a single
+    shuffle that combines map side, however many branches there are.
+    """
+    cols = [c for c in branches[0].columns if c not in keys]
+    ranked = [b.select(*keys, F.struct(F.lit(i).alias("_rank"), *cols).alias("_row"))
+              for i, b in enumerate(branches)]
+    stacked = ranked[0]
+    for b in ranked[1:]:
+        stacked = stacked.unionByName(b)
+    best = stacked.groupBy(*keys).agg(F.min("_row").alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def volunteers(users: DataFrame, shifts: DataFrame, form_sources: DataFrame, form_records: DataFrame,
@@ -131,9 +138,8 @@ def volunteers(users: DataFrame, shifts: DataFrame, form_sources: DataFrame, for
     contacts = shifted_volunteers(form_sources, form_records, users)
     self_adds = self_add_branch(contacts)
     board = board_branch(cards, boards)
-    # A board person already known from any form contact is not a board-only person.
-    board = board.join(contacts.select("state", "email").filter(F.col("email").isNotNull()).distinct(),
-                       on=["state", "email"], how="left_anti")
+    # Every form contact is a self-add candidate, so a board person known from
+    # any form contact (or the platform) never lands from the board.
     merged = merge_by_precedence(ptv, self_adds, board)
     totals = shift_rollup(shifts, today)
     out = merged.join(totals, on=["state", "email"], how="left").fillna(0, ["shift_count", "upcoming_shift_count"])
