@@ -297,3 +297,29 @@ def board_structure_snapshot(cards: DataFrame, boards: DataFrame) -> DataFrame:
         F.array_sort(F.filter("_f", lambda n: n.isNotNull())).alias("custom_field_names"),
         F.size(F.filter("_f", lambda n: n.isNotNull())).cast("long").alias("n_custom_fields"),
         "cards")
+
+
+def board_structure_drift(snapshots: DataFrame) -> DataFrame:
+    """Changes of each board's layout between its successive pulls.
+
+    Renamed sections are tracked by section id; added and removed sections,
+    newly seen custom fields and sections unknown to the registry's stage
+    order are listed.  The window is per board, whose partition holds one
+    row per pulled day.
+    """
+    sec = F.arrays_zip(F.col("section_gids").alias("gid"), F.col("section_names").alias("name"))
+    w = Window.partitionBy("project_gid").orderBy("as_of_date")
+    seq = snapshots.select("project_gid", "as_of_date", sec.alias("_s"), "custom_field_names", "unknown_sections") \
+        .withColumn("_ps", F.lag("_s").over(w)).withColumn("_pf", F.lag("custom_field_names").over(w)) \
+        .withColumn("previous_as_of_date", F.lag("as_of_date").over(w)).filter(F.col("previous_as_of_date").isNotNull())
+    renamed = F.transform(F.filter("_s", lambda s: F.exists("_ps", lambda p: (p["gid"] == s["gid"]) & (p["name"] != s["name"]))),
+                          lambda s: F.concat_ws(" -> ", F.get(F.filter("_ps", lambda p: p["gid"] == s["gid"]), 0)["name"],
+                                                s["name"]))
+    added = F.transform(F.filter("_s", lambda s: ~F.exists("_ps", lambda p: p["gid"] == s["gid"])), lambda s: s["name"])
+    removed = F.transform(F.filter("_ps", lambda p: ~F.exists("_s", lambda s: s["gid"] == p["gid"])), lambda p: p["name"])
+    out = seq.select("project_gid", "as_of_date", "previous_as_of_date", renamed.alias("renamed_sections"),
+                     added.alias("added_sections"), removed.alias("removed_sections"),
+                     F.array_except("custom_field_names", F.coalesce("_pf", F.array().cast("array<string>")))
+                     .alias("new_custom_fields"), "unknown_sections")
+    return out.withColumn("has_drift", (F.size("renamed_sections") + F.size("added_sections")
+                                        + F.size("removed_sections") + F.size("new_custom_fields")) > 0)

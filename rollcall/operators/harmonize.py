@@ -546,3 +546,12 @@ select base_id, table_name, airtable_record_id as record_id, {_sql_text('County'
 from ({_sql_current('true')})
 where json_type(fields, {_path('County')}) not in ('ARRAY', 'OBJECT', 'NULL')
 """
+
+
+def quiz_score_coverage(responses: DataFrame) -> DataFrame:
+    """Per quiz base: responses, the share with a score, and whether a maximum was found."""
+    return responses.groupBy("state", "base_key", "base_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("score").isNotNull()).alias("scored"),
+        F.avg(F.col("score").isNotNull().cast("double")).alias("share_scored"),
+        F.bool_or(F.col("score_max").isNotNull()).alias("has_max"))

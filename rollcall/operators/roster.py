@@ -230,3 +230,25 @@ def check_roster_coverage(current_cards: DataFrame, roster: DataFrame) -> DataFr
         F.count_if(F.col("email").isNull()).alias("without_email"))
     prof = prof.withColumn("lost", F.col("cards") - F.col("on_roster"))
     return prof.withColumn("ok", (F.col("lost") == F.col("without_email")) & (F.col("with_email") == F.col("on_roster")))
+
+
+def reconcile_roster_counts(people: DataFrame, current_accounts: DataFrame) -> DataFrame:
+    """Per state: active platform people on the roster against current accounts.
+
+    Both come from each state's newest pull, so any difference points at a
+    grain or normalization fault.
+    """
+    roster_counts = (people.filter((F.col("source_system") == "ptv") & F.col("is_active"))
+                     .groupBy("state").agg(F.count(F.lit(1)).alias("roster_active")))
+    current = current_accounts.groupBy("state").agg(F.count(F.lit(1)).alias("current_accounts"))
+    both = roster_counts.join(current, on="state", how="full").fillna(0, ["roster_active", "current_accounts"])
+    return both.withColumn("differs", F.col("roster_active") != F.col("current_accounts"))
+
+
+def unmatched_signups(signups: DataFrame, people: DataFrame) -> DataFrame:
+    """Per state: current signups, those with an email, and those matching nobody on the roster."""
+    keys = people.select("state", "email").distinct().withColumn("_on", F.lit(True))
+    j = signups.join(keys, on=["state", "email"], how="left")
+    return j.groupBy("state").agg(
+        F.count(F.lit(1)).alias("signups"), F.count_if(F.col("email").isNotNull()).alias("with_email"),
+        F.count_if(F.col("email").isNotNull() & F.col("_on").isNull()).alias("unmatched"))

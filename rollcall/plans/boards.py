@@ -41,3 +41,8 @@ def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_structure_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per board and pull: sections in order, custom fields, card counts."""
     return boards.board_structure_snapshot(*_cards(spark, data_dir))
+
+
+def board_structure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board layout changes between successive pulls: renames, added and removed sections, new fields."""
+    return boards.board_structure_drift(boards.board_structure_snapshot(*_cards(spark, data_dir)))

@@ -43,3 +43,19 @@ def check_roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "form_records", "board_cards", "board_sources")
     people = roster.volunteers(users, pulls, fs, fr, cards, regs)
     return roster.check_roster_coverage(boards.board_current_cards(cards, regs), people)
+
+
+def reconcile_roster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: active platform people on the roster against current accounts."""
+    from rollcall.operators import identity
+    users, pulls, fs, fr, cards, regs = _t(spark, data_dir, "user_pulls", "shift_pulls", "form_sources",
+                                           "form_records", "board_cards", "board_sources")
+    return roster.reconcile_roster_counts(roster.volunteers(users, pulls, fs, fr, cards, regs),
+                                          identity.users_current(users))
+
+
+def unmatched_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: current signups whose email matches nobody on the roster."""
+    users, pulls, fs, fr, cards, regs = _t(spark, data_dir, "user_pulls", "shift_pulls", "form_sources",
+                                           "form_records", "board_cards", "board_sources")
+    return roster.unmatched_signups(shifts.shift_signups(pulls), roster.volunteers(users, pulls, fs, fr, cards, regs))

@@ -1,0 +1,61 @@
+"""Landing per-scope CSV extracts (one file per state and pull).
+
+A pull writes one CSV per state.  Files may differ in header (columns
+added, dropped or reordered over time), so files are grouped by header and
+each group is read with its own schema, then the groups are stacked by
+column name.  Only allow-listed columns are kept; missing ones become
+NULL.  The scope comes from the file name, the snapshot day is stamped.
+An empty file (or one whose body is a "Not Found" page) is a successful
+pull of zero rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """First line of every file, one row per file.
+
+    Only each file's first split is read for it, and within a split lines
+    keep their order, so the least position is the header line.
+    """
+    lines = (spark.read.text(list(paths))
+             .filter(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("value"), F.col("_metadata.file_path").alias("path"),
+                     F.monotonically_increasing_id().alias("_pos")))
+    return lines.groupBy("path").agg(F.min_by("value", "_pos").alias("header"))
+
+
+def ingest_scoped_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], as_of: str,
+                      scope_pattern: str = r"([A-Za-z]{2})\.csv$", scope: str = "state") -> DataFrame:
+    """Stack per-scope CSV extracts by column name, keeping the allow-listed columns.
+
+    Every value is text (typing is a later step).  ``scope_pattern``
+    captures the scope from each file's name.
+    """
+    headers = _headers(spark, paths).filter(F.col("header").isNotNull() & ~F.lower("header").contains("not found"))
+    groups: dict[str, list[str]] = {}
+    for row in headers.collect():
+        groups.setdefault(row.header, []).append(row.path)
+    out_schema = StructType([StructField(c, StringType()) for c in columns])
+    parts = []
+    for header, files in groups.items():
+        names = [h.strip().strip('"') for h in header.split(",")]
+        schema = StructType([StructField(n, StringType()) for n in names])
+        df = (spark.read.option("header", True).option("multiLine", True).schema(schema).csv(files)
+              .withColumn("_path", F.col("_metadata.file_path")))
+        parts.append(df.select(*[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c)
+                                 for c in columns], "_path"))
+    if not parts:
+        return spark.createDataFrame([], out_schema.add(scope, StringType())).withColumn(
+            "as_of_date", F.lit(as_of).cast("date"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*columns, F.upper(F.regexp_extract("_path", scope_pattern, 1)).alias(scope),
+                      F.lit(as_of).cast("date").alias("as_of_date"))
