@@ -13,9 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
+from rollcall.session import checkpoint_dir
+
 SEED = 7
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage once before fitting.
+
+    Fitting passes over the rows many times (indexing, IDF, every optimizer
+    iteration); a reliable checkpoint in the shared checkpoint folder keeps
+    those passes from recomputing the extraction behind the rows, and
+    survives the loss of an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def attendance_model(signups: DataFrame, holdout: float = 0.25) -> DataFrame:
     """Probability that a registrant attends, learned from sessions with a recorded outcome.
 
@@ -29,7 +43,7 @@ def attendance_model(signups: DataFrame, holdout: float = 0.25) -> DataFrame:
         F.coalesce(F.substring("start_time", 1, 2).try_cast("double"), F.lit(0.0)).alias("hour"),
         F.coalesce(F.dayofweek("session_date"), F.lit(0)).cast("double").alias("weekday"),
         F.when(F.col("attended") == "YES", 1.0).when(F.col("attended") == "NO", 0.0).alias("label"))
-    rows = rows.fillna({"role": "unknown"})
+    rows = _materialize(rows.fillna({"role": "unknown"}))
     labelled = rows.filter(F.col("label").isNotNull())
     if labelled.select("label").distinct().limit(2).count() < 2:
         return rows.select("as_of_date", "state", "registration_id", "training_id", "schedule_id", "role", "attended",
@@ -61,8 +75,9 @@ def incident_category_model(incidents: DataFrame, holdout: float = 0.25) -> Data
     Categories are compared trimmed and lower-cased, so spelling variants
     of one category train together.  Every report gets a suggestion.
     """
-    rows = incidents.select("base_id", "record_id", "category", F.coalesce("description", F.lit("")).alias("text"),
-                            F.lower(F.trim("category")).alias("label_text"))
+    rows = _materialize(incidents.select("base_id", "record_id", "category",
+                                         F.coalesce("description", F.lit("")).alias("text"),
+                                         F.lower(F.trim("category")).alias("label_text")))
     labelled = rows.filter(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
     classes = [r.label_text for r in labelled.select("label_text").distinct().limit(2).collect()]
     if len(classes) < 2:

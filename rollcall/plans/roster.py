@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import boards, harmonize, roster, shifts
+from rollcall.session import checkpoint_dir
 from rollcall.sources.tables import read_table
 
 
@@ -23,7 +24,10 @@ def volunteer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight kinds of events per person in one long feed."""
     users, pulls, fs, fr, fc, cards, regs = _t(spark, data_dir, "user_pulls", "shift_pulls", "form_sources",
                                                "form_records", "field_catalog", "board_cards", "board_sources")
-    people = roster.volunteers(users, pulls, fs, fr, cards, regs)
+    # The roster feeds three branches of the feed; checkpointing it (in the
+    # shared checkpoint folder) computes it once and shortens the lineage.
+    checkpoint_dir(spark)
+    people = roster.volunteers(users, pulls, fs, fr, cards, regs).checkpoint(eager=True)
     return roster.volunteer_activity(
         people, shifts.shift_signups(pulls), cards, regs, harmonize.quiz_responses(fs, fr),
         harmonize.checklist_submissions(fs, fr, fc), harmonize.incident_reports(fs, fr))
