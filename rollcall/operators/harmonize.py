@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import payload as P
-from rollcall.functions.text import email_key, sanitize_name
+from rollcall.functions.text import email_key
 from rollcall.operators.snapshots import current_records, latest_snapshot
 
 OVERRIDES_TYPE = "map<string,map<string,string>>"

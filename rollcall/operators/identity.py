@@ -53,12 +53,6 @@ def users_current(users: DataFrame) -> DataFrame:
                         ("first_name", "last_name", "phone_number", "source_code", "join_date")])
 
 
-def _marked_on_latest(users: DataFrame) -> DataFrame:
-    """Rows flagged with whether they sit on their state's newest day."""
-    latest = F.broadcast(scope_latest_dates(users, ["state"]).withColumnRenamed("as_of_date", "_latest"))
-    return users.join(latest, on="state").withColumn("_on_latest", F.col("as_of_date") == F.col("_latest"))
-
-
 def entity_lifetime(users: DataFrame) -> DataFrame:
     """Every person ever pulled: newest attributes, first and last seen, codes ever.
 

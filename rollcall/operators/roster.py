@@ -16,7 +16,7 @@ from rollcall.operators.boards import PIPELINE_KIND, board_membership, card_emai
 from rollcall.operators.harmonize import shifted_volunteers
 from rollcall.operators.identity import BULK_HOUR_THRESHOLD, CYCLE_START, RETURNING_CODE
 from rollcall.operators.publish import _newest_people
-from rollcall.operators.shifts import REPORT_TODAY, shift_rollup, shift_signups
+from rollcall.operators.shifts import REPORT_TODAY, shift_rollup
 from rollcall.operators.snapshots import scope_latest_dates
 
 ROSTER_COLUMNS = ("state", "email", "email_raw", "first_name", "last_name", "phone", "county", "zip_code", "role",
