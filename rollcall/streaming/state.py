@@ -20,8 +20,12 @@ from pyspark.sql.types import StructType
 from rollcall.functions.text import email_key, read_timestamp_z
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of one table (a single file or a folder of parts)."""
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 256) -> DataFrame:
+    """A stream over the Parquet files of one table (a single file or a folder of parts).
+
+    ``files_per_batch`` bounds each micro-batch, so a backlog of many
+    snapshot files is drained in batches of predictable size.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
