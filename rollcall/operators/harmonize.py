@@ -82,20 +82,28 @@ def _typed_read(kind: str, x: str) -> str:
     raise ValueError(kind)
 
 
-def entity_sources(entity: Entity, sources: DataFrame, records: DataFrame) -> DataFrame:
-    """Current records of the entity's tables in enabled bases, registry attached."""
+def entity_sources(entity: Entity, sources: DataFrame, records: DataFrame,
+                   current: DataFrame | None = None) -> DataFrame:
+    """Current records of the entity's tables in enabled bases, registry attached.
+
+    ``current`` may hold the current records of all tables, computed once
+    by a caller that stacks several entities.
+    """
     reg = (sources.filter(F.col("enabled") & (F.col("base_type") == entity.base_type))
            .select("base_id", F.col("state").alias("_reg_state"), F.col("bq_table_prefix").alias("_reg_prefix"),
                    F.col("exclude_tables").alias("_exclude"),
                    F.try_element_at(F.from_json("canonical_overrides", OVERRIDES_TYPE),
                                     F.lit(entity.name)).alias("_ov")))
-    cur = current_records(records.filter(entity.takes_table(F.col("table_name"))))
+    if current is None:
+        cur = current_records(records.filter(entity.takes_table(F.col("table_name"))))
+    else:
+        cur = current.filter(entity.takes_table(F.col("table_name")))
     joined = cur.join(F.broadcast(reg), on="base_id")
     keep = ~F.coalesce(F.array_contains("_exclude", F.col("table_name")), F.lit(False))
     return joined.filter(keep).withColumn("_m", P.parse_payload("fields"))
 
 
-def harmonize(entity: Entity, sources: DataFrame, records: DataFrame) -> DataFrame:
+def harmonize(entity: Entity, sources: DataFrame, records: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Stack every enabled source's current records under the entity contract.
 
     Every branch starts with state (from the registry), base key, base id,
@@ -106,7 +114,7 @@ def harmonize(entity: Entity, sources: DataFrame, records: DataFrame) -> DataFra
     as the column's type.  No sources gives an empty table with the full
     schema.
     """
-    rows = entity_sources(entity, sources, records)
+    rows = entity_sources(entity, sources, records, current)
     base = ["_reg_state", "_reg_prefix", "base_id", "airtable_record_id", "airtable_created_time", "synced_at",
             "table_name", "_m", "_ov"]
     present = "map_filter(_m, (k, v) -> schema_of_variant(v) <> 'VOID')"
@@ -221,14 +229,14 @@ ENTITIES = {e.name: e for e in (QUIZ, INCIDENTS, POLLING_PLACES, SHIFTED_VOLUNTE
 SCORE_KEY = r"^correct_answers_out_of_([0-9]+)$"
 
 
-def quiz_responses(sources: DataFrame, records: DataFrame) -> DataFrame:
+def quiz_responses(sources: DataFrame, records: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Quiz responses of all enabled quiz bases with score, maximum and pass flag.
 
     The grader column is found once per table: the first payload key (in
     sorted order of its normalized name) that reads
     ``correct_answers_out_of_<n>``; ``n`` is the maximum.
     """
-    rows = harmonize(QUIZ, sources, records)
+    rows = harmonize(QUIZ, sources, records, current)
     norm = F.regexp_replace(F.lower(F.col("k")), "[^a-z0-9]+", "_")
     keys = (rows.select("base_id", "table_name", F.explode(F.map_keys("_m")).alias("k"))
             .withColumn("nk", norm).filter(F.col("nk").rlike(SCORE_KEY))
@@ -242,14 +250,14 @@ def quiz_responses(sources: DataFrame, records: DataFrame) -> DataFrame:
                          "role_id", "role_id_2", "shift_type")
 
 
-def incident_reports(sources: DataFrame, records: DataFrame) -> DataFrame:
+def incident_reports(sources: DataFrame, records: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Incident reports of enabled field-report bases; voter fields never appear."""
-    return _finish(harmonize(INCIDENTS, sources, records), INCIDENTS)
+    return _finish(harmonize(INCIDENTS, sources, records, current), INCIDENTS)
 
 
-def polling_places(sources: DataFrame, records: DataFrame) -> DataFrame:
+def polling_places(sources: DataFrame, records: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Polling-place reference records of enabled field-report bases."""
-    return _finish(harmonize(POLLING_PLACES, sources, records), POLLING_PLACES)
+    return _finish(harmonize(POLLING_PLACES, sources, records, current), POLLING_PLACES)
 
 
 def current_user_keys(users: DataFrame) -> DataFrame:
@@ -266,13 +274,13 @@ def flag_membership(df: DataFrame, keys: DataFrame, on=("state", "email"), name:
 
 
 def shifted_volunteers(sources: DataFrame, records: DataFrame, users: DataFrame | None = None,
-                       current_keys: DataFrame | None = None) -> DataFrame:
+                       current_keys: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Form-side volunteer contacts, flagged when they are a current platform account.
 
     ``current_keys`` (state, email) may be passed when the caller already
     holds the current accounts, which saves another pass over the pulls.
     """
-    rows = _finish(harmonize(SHIFTED_VOLUNTEERS, sources, records), SHIFTED_VOLUNTEERS)
+    rows = _finish(harmonize(SHIFTED_VOLUNTEERS, sources, records, current), SHIFTED_VOLUNTEERS)
     keys = current_keys if current_keys is not None else current_user_keys(users)
     out = flag_membership(rows, keys)
     return out.select(*COMMON_COLUMNS, *[t.name for t in SHIFTED_VOLUNTEERS.targets], "in_ptv")
@@ -288,22 +296,23 @@ PLACE_LINKS = ("Polling Places",)
 
 
 def linked_table(sources: DataFrame, records: DataFrame, table_name: str, base_type: str,
-                 columns: dict[str, tuple[str, tuple[str, ...]]]) -> DataFrame:
+                 columns: dict[str, tuple[str, tuple[str, ...]]], current: DataFrame | None = None) -> DataFrame:
     """Current records of one table per base, as link targets keyed by record id."""
     target = Entity(name=f"_{table_name}", base_type=base_type, table_names=(table_name,),
                     targets=tuple(Target(n, kind, src) for n, (kind, src) in columns.items()))
-    rows = harmonize(target, sources, records)
+    rows = harmonize(target, sources, records, current)
     return rows.select("base_id", F.col("record_id").alias("_link_id"), *columns)
 
 
-def checklist_submissions(sources: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
+def checklist_submissions(sources: DataFrame, records: DataFrame, catalog: DataFrame,
+                          current: DataFrame | None = None) -> DataFrame:
     """Checklist submissions with person and place from direct fields or record links.
 
     Which way a table goes is decided once per table from its field catalog:
     with a ``Volunteer Email`` field the person is read directly, otherwise
     through the first id of its volunteer link; the same for the place.
     """
-    rows = harmonize(CHECKLISTS, sources, records)
+    rows = harmonize(CHECKLISTS, sources, records, current)
     shape = (catalog.groupBy("base_id", "table_name").agg(
         F.bool_or(F.col("field_name") == "Volunteer Email").alias("_direct_person"),
         F.bool_or(F.col("field_name") == "Polling Place").alias("_direct_place"),
@@ -313,9 +322,9 @@ def checklist_submissions(sources: DataFrame, records: DataFrame, catalog: DataF
             .withColumn("_place_link", F.expr(P.first_sql(_first_present_sql(PLACE_LINKS)))))
     people = linked_table(sources, records, "Shifted Volunteers", "field_report", {
         "_sv_email": ("email", ("Email",)), "_sv_name": ("text", ("Full Name",)),
-        "_sv_phone": ("text", ("Phone Number", "Phone"))})
+        "_sv_phone": ("text", ("Phone Number", "Phone"))}, current)
     places = linked_table(sources, records, "Polling Places", "field_report", {
-        "_pp_place": ("text", ("Polling Place",)), "_pp_county": ("text", ("County",))})
+        "_pp_place": ("text", ("Polling Place",)), "_pp_county": ("text", ("County",))}, current)
     rows = rows.join(people.withColumnRenamed("_link_id", "_vol_link"), on=["base_id", "_vol_link"], how="left")
     rows = rows.join(places.withColumnRenamed("_link_id", "_place_link"), on=["base_id", "_place_link"], how="left")
     person = F.coalesce(F.col("_direct_person"), F.lit(False))
@@ -363,16 +372,28 @@ def record_field_values(records: DataFrame, field_name: str = "County") -> DataF
 
 
 def harmonize_entity(name: str, sources: DataFrame, records: DataFrame, catalog: DataFrame | None = None,
-                     users: DataFrame | None = None) -> DataFrame:
+                     users: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Any declared entity by name, with its computed columns."""
     if name == "quiz_responses":
-        return quiz_responses(sources, records)
+        return quiz_responses(sources, records, current)
     if name == "shifted_volunteers":
-        return shifted_volunteers(sources, records, users)
+        return shifted_volunteers(sources, records, users, current=current)
     if name == "checklist_submissions":
-        return checklist_submissions(sources, records, catalog)
+        return checklist_submissions(sources, records, catalog, current)
     entity = ENTITIES[name]
-    return _finish(harmonize(entity, sources, records), entity)
+    return _finish(harmonize(entity, sources, records, current), entity)
+
+
+def shared_current_records(records: DataFrame) -> DataFrame:
+    """Current records of every captured table, computed once and checkpointed.
+
+    Jobs that stack several entities read these instead of rebuilding
+    "current" per entity; the checkpoint lives in the session's shared
+    checkpoint folder.
+    """
+    from rollcall.session import checkpoint_dir
+    checkpoint_dir(records.sparkSession)
+    return current_records(records).checkpoint(eager=True)
 
 
 def _path(key: str) -> str:

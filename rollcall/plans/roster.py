@@ -28,9 +28,10 @@ def volunteer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     # shared checkpoint folder) computes it once and shortens the lineage.
     checkpoint_dir(spark)
     people = roster.volunteers(users, pulls, fs, fr, cards, regs).checkpoint(eager=True)
+    current = harmonize.shared_current_records(fr)
     return roster.volunteer_activity(
-        people, shifts.shift_signups(pulls), cards, regs, harmonize.quiz_responses(fs, fr),
-        harmonize.checklist_submissions(fs, fr, fc), harmonize.incident_reports(fs, fr))
+        people, shifts.shift_signups(pulls), cards, regs, harmonize.quiz_responses(fs, fr, current),
+        harmonize.checklist_submissions(fs, fr, fc, current), harmonize.incident_reports(fs, fr, current))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
