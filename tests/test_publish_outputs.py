@@ -28,7 +28,7 @@ def test_exports_write_header_only_files_for_empty_targets(spark):
     rows = spark.createDataFrame([("t1", 1, "a@example.org"), ("t1", 2, "b@example.org"), ("t2", 1, "c@example.org")],
                                  "target_key string, row_no long, email string")
     keys = spark.createDataFrame([("t1",), ("t2",), ("t3",)], "target_key string")
-    path = tempfile.mkdtemp(prefix="rollcall-export-")
+    path = os.path.join(tempfile.mkdtemp(prefix="rollcall-export-"), "sheets")
     write_target_exports(rows, keys, {"row_no": "Row", "email": "Email"}, path)
     back = spark.read.option("header", True).csv(path)
     assert sorted((r.target_key, r.Row, r.Email) for r in back.collect()) == [
