@@ -2,11 +2,12 @@
 
 Each job is a native streaming aggregation in ``update`` mode: Spark keeps
 the per-key state in its checkpointed state store and emits, per
-micro-batch, only the keys that changed.  Each batch's updates are written
-to ``<store>/batch_id=<n>`` with an overwrite, so a batch replayed after a
-crash rewrites the same folder and nothing is counted twice.  The
-aggregates are monotone (a newer day or a higher id only ever wins), so
-the current state is the max (or min) over all stored updates of a key.
+micro-batch, only the keys that changed.  Each batch's updates are
+appended under ``<store>/batch_id=<n>``; nothing stored is ever replaced or
+removed.  The aggregates are monotone (a newer day or a higher id only ever
+wins), so the current state is the max (or min) over all stored updates of
+a key, and a batch replayed after a crash only repeats updates that the
+final merge collapses: nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 def run_to_store(updates: DataFrame, store: str, checkpoint: str) -> None:
     """Drain everything available into the store, batch by batch, then stop."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(f"{store.rstrip('/')}/batch_id={batch_id}")
     query = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(write).trigger(availableNow=True).start())
     query.awaitTermination()
