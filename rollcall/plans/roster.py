@@ -14,10 +14,18 @@ def _t(spark, data_dir, *names):
 
 
 def volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time roster: platform first, then form self-adds, then board cards."""
+    """The all-time roster: platform first, then form self-adds, then board cards.
+
+    The per-person platform table is checkpointed once (people, not pulls,
+    so it is small next to the history) and read by both the platform
+    branch and the current-account flag.
+    """
+    from rollcall.operators.publish import _newest_people
     users, pulls, fs, fr, cards, regs = _t(spark, data_dir, "user_pulls", "shift_pulls", "form_sources",
                                            "form_records", "board_cards", "board_sources")
-    return roster.volunteers(users, pulls, fs, fr, cards, regs)
+    checkpoint_dir(spark)
+    people = _newest_people(users).checkpoint(eager=True)
+    return roster.volunteers(users, pulls, fs, fr, cards, regs, people=people)
 
 
 def volunteer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
