@@ -31,16 +31,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
 
 
-def _keys(words: Column) -> Column:
-    """(key, left_out) of a line: itself, and each way to leave one word out.
+def _keys(lines: DataFrame) -> DataFrame:
+    """(place, key, left_out) of (place, hashes): each line whole, and with each of its words left out.
 
     A key adds up word hashes, so all keys of a line cost one pass.  It ignores
     the order of words, which the comparison of candidates settles.
     """
-    hashes = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(_MASK))
-    total = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: (a + h).bitwiseAND(_MASK))
-    whole = F.array(F.struct(total.alias("key"), F.lit(-1).alias("left_out")))
-    return F.concat(whole, F.transform(hashes, lambda h, i: F.struct((total - h).bitwiseAND(_MASK).alias("key"), i.alias("left_out"))))
+    total = F.aggregate("hashes", F.lit(0).cast("long"), lambda a, h: (a + h).bitwiseAND(_MASK))
+    summed = lines.select("place", total.alias("total"), "hashes")
+    without = (summed.select("place", "total", F.posexplode("hashes").alias("left_out", "hash"))
+               .select("place", (F.col("total") - F.col("hash")).bitwiseAND(_MASK).alias("key"), "left_out"))
+    return without.unionByName(summed.select("place", F.col("total").alias("key"), F.lit(-1).alias("left_out")))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -72,8 +73,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     suspects = stored(halves.join(counted(shared), "half", "left_semi").select("place").distinct(), "lines")
     texts = (_lines(docs).withColumn("place", F.struct("id", "no")).join(counted(suspects), "place", "left_semi")
              .select("place", words.alias("words")))
-    texts = stored(texts, "lines")
-    keyed = texts.select("place", F.explode(_keys(F.col("words"))).alias("k")).select("place", "k.key", "k.left_out")
+    hashes = F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(_MASK))
+    texts = stored(texts.withColumn("hashes", hashes), "lines")
+    keyed = _keys(texts)
     meeting = keyed.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter("a <> b").select("key")
     keyed = stored(keyed.join(counted(stored(meeting, "lines")), "key", "left_semi"), "lines")
     whole = keyed.filter("left_out < 0").select("key", F.col("place").alias("other"))
@@ -82,7 +84,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     replaced = keyed.join(heads, ["key", "left_out"]).select("place", "other")
     pairs = (shorter.unionByName(replaced).filter("place <> other")
              .select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other")).distinct())
-    near = (pairs.join(texts, "place").join(texts.select(F.col("place").alias("other"), F.col("words").alias("earlier")), "other")
+    near = (pairs.join(texts.drop("hashes"), "place").join(texts.select(F.col("place").alias("other"), F.col("words").alias("earlier")), "other")
             .filter(_one_word_apart(F.col("words"), F.col("earlier"))).select("place"))
     return exact.unionByName(near).distinct().select("place.id", "place.no")
 
