@@ -16,15 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.tokens import encoder, tokenizer_file
 from rollcall.session import run_folder
 from rollcall.sources.tables import read_table
 
-# Bytes of stored input for each file: a reader holds one whole file in memory.
-FILE_BYTES = 16 << 20
+# Bytes of stored input for each file, which gives some three times as many of records.
+# A reader holds one whole file in memory, in several copies on its way to Python.
+FILE_BYTES = 4 << 20
 _WIDE, _NO_ID = 1, 2
 _HEAD = struct.Struct("<QI")
 _KEY = struct.Struct("<Bq")
@@ -88,11 +89,12 @@ def write_records(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col
         at = 0
         while at < len(data):
             doc_id, ids, after = read_record(data, at)
-            yield doc_id, at, len(ids)
+            yield doc_id, at, len(ids), zlib.crc32(ids)
             at = after
 
-    index = _from_files(docs.sparkSession, folder, places, {"doc_id": pa.int64(), "position": pa.int64(), "n_tokens": pa.int64()})
-    index.write.parquet(f"{folder}/index")
+    # made from the files as they were stored, so a written folder has been read back once
+    columns = dict.fromkeys(("doc_id", "position", "n_tokens", "ids_crc32"), pa.int64())
+    _from_files(docs.sparkSession, folder, places, columns).write.parquet(f"{folder}/index")
 
 
 def _from_files(spark: SparkSession, folder: str, parse, columns: dict[str, pa.DataType], wanted: DataFrame | None = None) -> DataFrame:
@@ -129,38 +131,38 @@ def _batch(name: str, rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """(file, doc_id, position, n_tokens): where each record begins in its file."""
-    return spark.read.schema("file string, doc_id bigint, position bigint, n_tokens bigint").parquet(f"{folder}/index")
+    """(doc_id, start, n_tokens, ids_crc32, file, position) of each record.
+
+    ``start`` counts the tokens of all documents before; the checksum is the
+    CRC-32 of the ids as little-endian unsigned 32-bit numbers.
+    """
+    index = spark.read.schema("file string, doc_id bigint, position bigint, n_tokens bigint, ids_crc32 bigint").parquet(f"{folder}/index")
+    # tokens before each file come from one row per file; those before a record in it from its own file's rows
+    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    files = index.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", before.alias("before"))
+    inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("position")) - F.col("n_tokens")
+    return index.withColumn("inside", inside).join(files, "file").select(
+        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32", "file", "position")
 
 
 def read_records(spark: SparkSession, folder: str, places: DataFrame | None = None) -> DataFrame:
-    """(doc_id, start, ids) of all records, or of those at ``places``, rows of (file, position) of the index.
+    """(doc_id, ids) of all records, or of those at ``places``: rows of (file, position) picked from the index.
 
-    ``start`` counts the tokens of all documents before; ``ids`` are
-    little-endian unsigned 32-bit.  Damaged records raise an error.
+    ``ids`` are little-endian unsigned 32-bit.  Damaged records raise an error.
     """
     def records(data: bytes, positions: list[int] | None = None) -> Iterator[tuple]:
         at, k = 0, 0
         while k < len(positions) if positions is not None else at < len(data):
-            at = positions[k] if positions is not None else at
-            doc_id, ids, after = read_record(data, at)
-            yield doc_id, at, ids.tobytes()
+            doc_id, ids, after = read_record(data, at if positions is None else positions[k])
+            yield doc_id, ids.tobytes()
             at, k = after, k + 1
 
     wanted = places.groupBy("file").agg(F.collect_list("position").alias("positions")) if places is not None else None
-    found = _from_files(spark, folder, records, {"doc_id": pa.int64(), "position": pa.int64(), "ids": pa.binary()}, wanted)
-    index = read_index(spark, folder)
-    # tokens before each file come from one row per file; those before a record in it from its own file's rows
-    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    files = index.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", before.alias("before"))
-    inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("position")) - F.col("n_tokens")
-    starts = index.withColumn("inside", inside).join(files, "file").select("file", "position", (F.col("before") + F.col("inside")).alias("start"))
-    return found.join(starts, ["file", "position"]).select("doc_id", "start", "ids")
+    return _from_files(spark, folder, records, {"doc_id": pa.int64(), "ids": pa.binary()}, wanted).drop("file")
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, then read back where each lies, its size and checksum."""
     folder = run_folder(spark, "token-records")
     write_records(read_table(spark, data_dir, "documents"), folder)
-    n_tokens: Column = (F.octet_length("ids") / 4).cast("long")
-    return read_records(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_index(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
