@@ -70,7 +70,7 @@ def write_records(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col
     path = tokenizer_file(tokenizer)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     stored_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    ordered = rows.repartitionByRange(max(1, -(-stored_bytes // FILE_BYTES)), "id", "text").sortWithinPartitions("id", "text")
+    ordered = rows.repartitionByRange(max(1, -(-stored_bytes // FILE_BYTES)), "id").sortWithinPartitions("id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path)
