@@ -23,9 +23,9 @@ SAMPLE = 32_768
 # There is a list for each root of the number of vectors, as long as sixteen sampled vectors shape each.
 MOST_LISTS = SAMPLE // 16
 # Lists that a vector is filed in, and how much farther than the nearest centroid theirs may be.
-COPIES, FILED = 8, 1.2
+COPIES, FILED = 8, 1.3
 # Lists that a search considers, and how much farther than the nearest centroid theirs may be.
-BEAM, READ = 48, 1.15
+BEAM, READ = 48, 1.5
 # Links of each centroid to near ones and to distant ones.
 NEAR_LINKS, FAR_LINKS = 16, 4
 # Longer lists are searched in blocks of about this many vectors.

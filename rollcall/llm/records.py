@@ -23,9 +23,8 @@ from rollcall.llm.tokens import encoder, tokenizer_file
 from rollcall.session import run_folder
 from rollcall.sources.tables import read_table
 
-# Bytes of stored input for each file, which gives some three times as many of records.
-# A reader holds one whole file in memory, in several copies on its way to Python.
-FILE_BYTES = 4 << 20
+# Bytes of text for each file.  A reader holds one whole file in memory, in several copies on its way to Python.
+FILE_BYTES = 12 << 20
 _WIDE, _NO_ID = 1, 2
 _HEAD = struct.Struct("<QI")
 _KEY = struct.Struct("<Bq")
@@ -69,8 +68,8 @@ def write_records(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col
     """
     path = tokenizer_file(tokenizer)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    stored_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    ordered = rows.repartitionByRange(max(1, -(-stored_bytes // FILE_BYTES)), "id").sortWithinPartitions("id", "text")
+    files = rows.agg(F.ceil(F.sum(F.octet_length("text").cast("long")) / FILE_BYTES)).first()[0] or 1
+    ordered = rows.repartitionByRange(int(files), "id").sortWithinPartitions("id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path)
