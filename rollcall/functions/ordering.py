@@ -1,10 +1,10 @@
 """Exact row positions without funnelling rows through a single task.
 
 A global ``row_number()`` window sorts every row in one partition.  Here the
-rows are range-partitioned and sorted in parallel; each partition counts
-its rows per group, the small table of counts gives every (partition,
-group) its starting offset, and each row adds its rank inside the
-partition.  The result is the same dense 1-based numbering.
+rows are range-partitioned once and stored with their partition's number.
+Counts and rows are both taken from the stored copy, so they agree on which
+partition a row is in: each partition's offset plus the rank inside it is the
+row's position.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import run_folder
+
 
 def positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Add a dense 1-based position by ``order``, restarting per ``group``.
@@ -21,14 +23,19 @@ def positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
     ``order`` must be a total order within each group for the numbering to
     be stable between runs.
     """
+    spark = df.sparkSession
     keys = [F.col(g) for g in group] + list(order)
-    tagged = df.orderBy(*keys)
-    tagged = tagged.withColumn("_pid", F.spark_partition_id())
-    w_local = Window.partitionBy("_pid", *group).orderBy(*order)
-    local = tagged.withColumn("_local", F.row_number().over(w_local))
-    counts = local.groupBy("_pid", *group).agg(F.max("_local").alias("_n"))
-    w_off = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if group else \
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    out = local.join(F.broadcast(offsets), on=["_pid", *group])
-    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
+    dealt = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    path = run_folder(spark, "positions")
+    dealt.write.parquet(path)
+    dealt = spark.read.schema(dealt.schema).parquet(path)
+    counts = dealt.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    same = F.lit(True)
+    for c in ("_pid", *group):
+        offsets = offsets.withColumnRenamed(c, f"_of{c}")
+        same = same & F.col(c).eqNullSafe(F.col(f"_of{c}"))
+    rank = F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))
+    numbered = dealt.withColumn("_rank", rank).join(offsets, same)
+    return numbered.withColumn(name, (F.col("_before") + F.col("_rank")).cast("long")).select(*df.columns, name)

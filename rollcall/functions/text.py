@@ -72,21 +72,21 @@ def first_email(text) -> Column:
 def read_date(c) -> Column:
     """Text ``YYYY-MM-DD`` (and nothing else) as a date; otherwise NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def read_hms(c) -> Column:
     """Text kept only when it is a valid ``HH:MM:SS`` clock time."""
     c = _col(c)
-    return F.when(c.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"), c)
+    return F.when(c.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"), c)
 
 
 def read_timestamp_z(c) -> Column:
     """Text ``YYYY-MM-DDTHH:MM:SSZ`` read as a UTC timestamp; otherwise NULL."""
     c = _col(c)
-    plain = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
-                  F.try_to_timestamp(plain, F.lit("yyyy-MM-dd HH:mm:ss")))
+    plain = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8), F.lit("Z"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),
+                  F.try_to_timestamp(plain, F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def read_timestamp_utc(c) -> Column:
@@ -96,9 +96,9 @@ def read_timestamp_utc(c) -> Column:
     ``YYYY-MM-DDTHH:MM:SSZ``. Anything else, blank included, gives NULL.
     """
     c = _col(c)
-    spaced = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$")
-    seconds = F.try_to_timestamp(F.substring(c, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
-    frac = F.regexp_extract(c, r"\.([0-9]+)$", 1)
+    spaced = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z")
+    seconds = F.try_to_timestamp(F.concat(F.substring(c, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    frac = F.regexp_extract(c, r"\.([0-9]+)\z", 1)
     micros = F.when(frac != "", F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long")).otherwise(F.lit(0))
     with_frac = F.timestamp_micros(F.unix_micros(seconds) + micros)
     return F.when(spaced, with_frac).otherwise(read_timestamp_z(c))

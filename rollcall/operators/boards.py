@@ -127,7 +127,7 @@ def stage_transitions(cards: DataFrame) -> DataFrame:
 def board_quality_profile(cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Per registered board: cards, email coverage, distinct emails and unranked stages."""
     reg = boards.select("project_gid", F.col("stage_order").alias("_order"))
-    cur = latest_snapshot(cards.filter(F.col("task").isNotNull()), scope=("project_gid",), drop=(), distinct=False)
+    cur = latest_snapshot(cards, scope=("project_gid",), drop=(), distinct=False).filter(F.col("task").isNotNull())
     cur = cur.join(F.broadcast(reg), on="project_gid")
     text = F.concat_ws("\n", F.col("task.notes"),
                        F.array_join(F.transform(F.col("task.custom_fields"), lambda f: f["display_value"]), "\n"))
@@ -143,6 +143,11 @@ def board_quality_profile(cards: DataFrame, boards: DataFrame) -> DataFrame:
         F.count_if(F.col("_t._unranked")).alias("unranked"))
 
 
+def _without_first(text: Column, pattern: str) -> Column:
+    """``text`` without the first match of ``pattern``."""
+    return F.regexp_replace(text, rf"(?s)\A(.*?)(?:{pattern})", "$1")
+
+
 def extract_contacts(cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Email and phone per card, where each came from, and the leftover notes.
 
@@ -156,13 +161,10 @@ def extract_contacts(cards: DataFrame, boards: DataFrame) -> DataFrame:
     rows = cards.filter(F.col("task").isNotNull()).join(F.broadcast(reg), on="project_gid")
     notes = F.coalesce(F.col("task.notes"), F.lit(""))
     note_email = F.regexp_substr(notes, F.lit(EMAIL_IN_TEXT))
-    without_email = F.when(note_email.isNotNull(), F.overlay(
-        notes, F.lit(""), F.regexp_instr(notes, F.lit(EMAIL_IN_TEXT)), F.length(note_email))).otherwise(notes)
+    without_email = _without_first(notes, EMAIL_IN_TEXT)
     rows = rows.withColumn("_ne", note_email).withColumn("_rest", without_email)
     note_phone = F.regexp_substr(F.col("_rest"), F.lit(PHONE_IN_TEXT))
-    residual = F.when(note_phone.isNotNull(), F.overlay(
-        F.col("_rest"), F.lit(""), F.regexp_instr(F.col("_rest"), F.lit(PHONE_IN_TEXT)), F.length(note_phone))
-    ).otherwise(F.col("_rest"))
+    residual = _without_first(F.col("_rest"), PHONE_IN_TEXT)
     field_email = _nonblank(_field_value("_ef"))
     field_phone = _nonblank(_field_value("_pf"))
     email = F.when(field_email.isNotNull(), F.struct(field_email.alias("v"), F.lit("custom_field").alias("s"))) \

@@ -100,6 +100,12 @@ def _snake(c: Column) -> Column:
     return F.regexp_replace(F.lower(strip_ws(c)), "[^a-z0-9]+", "_")
 
 
+def _stored_as(mapping: Column) -> Column:
+    """Table column of a mapped field: the destination's own name, or the field's where no column has that name."""
+    renamed = _snake(mapping["value"])
+    return F.when(renamed.isin(*DEST_OWNED), renamed).otherwise(mapping["key"])
+
+
 def apply_upsert(dest: DataFrame, people: DataFrame, classified: DataFrame, targets: DataFrame,
                  run_at: str = f"{REPORT_TODAY} 12:00:00") -> DataFrame:
     """The new version of every destination table.
@@ -111,7 +117,7 @@ def apply_upsert(dest: DataFrame, people: DataFrame, classified: DataFrame, targ
     beside the old one, never over the path it was read from.
     """
     maps = field_maps(targets).select("name", F.map_from_entries(F.transform(
-        F.map_entries("field_map"), lambda e: F.struct(_snake(e["value"]), e["key"]))).alias("_dest_to_src"))
+        F.map_entries("field_map"), lambda e: F.struct(_stored_as(e), e["key"]))).alias("_dest_to_src"))
     sends = (classified.filter(F.col("status").isin("send", "send_flagged"))
              .select("name", "key", "exact").join(people, on=["name", "key"]).join(F.broadcast(maps), on="name"))
 
@@ -137,7 +143,7 @@ def apply_upsert(dest: DataFrame, people: DataFrame, classified: DataFrame, targ
         if c == "target_name":
             new_cols.append(F.col("name").alias(c))
         elif c == "record_id":
-            new_cols.append(F.concat(F.lit("new_"), F.substring(F.sha2(F.concat_ws("|", "name", "key"), 256), 1, 16)).alias(c))
+            new_cols.append(F.concat(F.lit("new_"), F.sha2(F.concat_ws("|", "name", "key"), 256)).alias(c))
         elif c == "created_at":
             new_cols.append(F.to_timestamp(F.lit(run_at)).alias(c))
         elif c in DEST_OWNED:
@@ -297,7 +303,7 @@ LOG_COLUMNS = ("run_at", "as_of_date", "stage", "scope", "state", "status", "row
 
 
 def upsert_log(classified: DataFrame, targets: DataFrame, run_at: str) -> DataFrame:
-    """One upsert log row per (day, target) with send and skip counts and the duplicate keys."""
+    """One upsert log row per (day, target) with send and skip counts, and the keys that were duplicates or case variants."""
     t = targets.select("name", "state")
     per = classified.groupBy("as_of_date", "name").agg(
         F.count(F.lit(1)).alias("rows_in"),
@@ -305,7 +311,7 @@ def upsert_log(classified: DataFrame, targets: DataFrame, run_at: str) -> DataFr
         F.count_if(F.col("status") == "skip_blank").alias("skipped_blank"),
         F.count_if(F.col("status") == "skip_duplicate").alias("skipped_dupe_exact"),
         F.count_if(F.col("status") == "send_flagged").alias("case_variants"),
-        F.array_sort(F.collect_list(F.when(F.col("status") == "skip_duplicate", F.col("key")))).alias("_skipped"))
+        F.array_sort(F.collect_list(F.when(F.col("status").isin("skip_duplicate", "send_flagged"), F.col("key")))).alias("_skipped"))
     return per.join(F.broadcast(t), on="name").select(
         F.to_timestamp(F.lit(run_at)).alias("run_at"), "as_of_date", F.lit("upsert").alias("stage"),
         F.col("name").alias("scope"), "state", F.lit("ok").alias("status"), "rows_in", "rows_written",
@@ -328,20 +334,26 @@ def pull_log(regression: DataFrame, as_of: str, run_at: str) -> DataFrame:
 NOT_PARTNER_CODES = ("previous_years", "quiz", "actionnetwork")
 
 
-def seed_partner_targets(users: DataFrame, external_codes: DataFrame) -> DataFrame:
+def seed_partner_targets(users: DataFrame, archive: DataFrame, targets: DataFrame) -> DataFrame:
     """Proposed partner export targets from codes flagged external.
 
     Codes of current accounts are grouped case-insensitively; the spelling
-    held by the most current rows names the group.  Only codes flagged
-    external (``external_codes.source_code``, any case) are proposed, with a
-    slug key, a sheet title and the number of current rows holding them.
+    held by the most current rows names the group.  A code is external if any
+    row of its newest cycle in the ``archive`` says so.  Those that no partner
+    target covers yet are proposed, with a slug key, a sheet title and the
+    number of current rows holding them.
     """
     cur = latest_snapshot(users).filter(F.col("source_code").isNotNull() & (F.col("source_code") != ""))
     spelled = cur.groupBy("source_code").agg(F.count(F.lit(1)).alias("cnt"))
-    grouped = spelled.groupBy(F.lower("source_code").alias("code_lower")).agg(
+    grouped = spelled.groupBy(F.lower(strip_ws("source_code")).alias("code_lower")).agg(
         F.max(F.struct("cnt", "source_code")).alias("_top"), F.sum("cnt").alias("people"))
-    external = external_codes.select(F.lower("source_code").alias("code_lower")).distinct()
-    picked = grouped.join(F.broadcast(external), on="code_lower", how="left_semi").filter(
+    code = F.lower(strip_ws("source_code")).alias("code_lower")
+    flagged = F.coalesce(F.lower(strip_ws("external")) == "y", F.lit(False))
+    newest = archive.groupBy(code).agg(F.max(F.struct(F.col("cycle"), flagged.alias("external"))).alias("newest"))
+    covered = (targets.filter(F.col("target_type") == "partner")
+               .select(F.explode("source_codes").alias("code")).select(F.lower(strip_ws("code")).alias("code_lower")))
+    external = newest.filter("newest.external").select("code_lower").join(covered, on="code_lower", how="left_anti")
+    picked = grouped.join(external, on="code_lower", how="left_semi").filter(
         ~F.col("code_lower").isin(list(NOT_PARTNER_CODES)))
     return picked.select(
         F.regexp_replace("code_lower", "[^a-z0-9]+", "-").alias("target_key"), F.lit("partner").alias("target_type"),

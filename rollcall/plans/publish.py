@@ -117,3 +117,8 @@ def sync_shift_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_name").parquet(f"{base}/destinations/version=1")
     build_run_log(spark, data_dir).write.mode("append").parquet(f"{base}/run_log")
     return spark.read.parquet(f"{base}/run_log")
+
+
+def seed_partner_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner export targets to propose: codes that the archive marks as external and no target covers."""
+    return publish.seed_partner_targets(*(read_table(spark, data_dir, t) for t in ("user_pulls", "source_codes", "export_targets")))

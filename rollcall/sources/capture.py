@@ -10,12 +10,13 @@ schema order.  An empty table still gets its full schema.
 
 from __future__ import annotations
 
-import re
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import payload as P
+from rollcall.functions.text import sanitize_name
 from rollcall.operators.snapshots import current_records
 
 # Field types of the form database and the column types they land as.
@@ -25,26 +26,13 @@ BOOLEAN_TYPES = ("checkbox",)
 TIMESTAMP_TYPES = ("date", "dateTime", "createdTime", "lastModifiedTime")
 
 
-def sanitize(name: str) -> str:
-    """Python twin of the column-name rule, for naming tables and columns in a schema."""
-    s = re.sub(r"[^a-z0-9_]", "_", name.strip().lower())
-    s = re.sub(r"_+", "_", s).strip("_")
-    if s and s[0].isdigit():
-        s = "_" + s
-    return s or "_unnamed"
-
-
-def column_names(fields: list[str]) -> list[str]:
-    """Sanitized names with collision suffixes in schema order."""
-    used, out = set(), []
-    for f in fields:
-        base = sanitize(f)
-        name, n = base, 2
-        while name in used:
-            name, n = f"{base}_{n}", n + 1
-        used.add(name)
-        out.append(name)
-    return out
+def column_names(cleaned: list[str]) -> list[str]:
+    """The cleaned names of a table's fields, each made unique in schema order."""
+    taken: list[str] = []
+    for name in cleaned:
+        choices = itertools.chain([name], (f"{name}_{n}" for n in itertools.count(2)))
+        taken.append(next(c for c in choices if c not in taken))
+    return taken
 
 
 def _typed(field: str, field_type: str):
@@ -54,18 +42,17 @@ def _typed(field: str, field_type: str):
     if field_type in LONG_TYPES:
         return F.expr(P.long_sql(v))
     if field_type in BOOLEAN_TYPES:
-        return F.expr(P.flag_sql(v))
+        return F.when(F.expr(v).isNotNull(), F.expr(P.flag_sql(v)))
     if field_type in TIMESTAMP_TYPES:
         return F.expr(f"try_to_timestamp(try_variant_get({v}, '$', 'string'))")
     return F.expr(f"CAST({v} AS STRING)")
 
 
-def typed_table(records: DataFrame, base_id: str, table_name: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """The current records of one source table with catalog-driven columns."""
+def typed_table(records: DataFrame, base_id: str, table_name: str, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """The current records of one source table with a column per catalog field: (name, type, column)."""
     cur = current_records(records.filter((F.col("base_id") == base_id) & (F.col("table_name") == table_name)))
     cur = cur.withColumn("_m", P.parse_payload("fields"))
-    names = column_names([f for f, _ in fields])
-    cols = [_typed(f, t).alias(n) for (f, t), n in zip(fields, names)]
+    cols = [_typed(f, t).alias(n) for f, t, n in fields]
     return cur.select(F.col("airtable_record_id").alias("_airtable_record_id"),
                       F.col("airtable_created_time").alias("_airtable_created_time"), *cols,
                       F.col("synced_at").alias("_synced_at"))
@@ -81,7 +68,7 @@ def archive_record_history(records: DataFrame, sources: DataFrame) -> DataFrame:
         "fields", "synced_at")
 
 
-def capture_plan(sources: DataFrame, catalog: DataFrame) -> list[tuple[str, str, str, list[tuple[str, str]]]]:
+def capture_plan(sources: DataFrame, catalog: DataFrame) -> list[tuple[str, str, str, list[tuple[str, str, str]]]]:
     """(table, base id, table name, fields) for every non-excluded table of an enabled base.
 
     Only catalog metadata (a few hundred field descriptions) reaches the
@@ -91,10 +78,11 @@ def capture_plan(sources: DataFrame, catalog: DataFrame) -> list[tuple[str, str,
     meta = (catalog.join(F.broadcast(enabled), on="base_id")
             .filter(~F.coalesce(F.array_contains("exclude_tables", F.col("table_name")), F.lit(False)))
             .groupBy("bq_table_prefix", "base_id", "table_name")
-            .agg(F.array_sort(F.collect_list(F.struct("position", "field_name", "field_type"))).alias("f"))
+            .agg(F.array_sort(F.collect_list(F.struct("position", "field_name", "field_type", sanitize_name("field_name").alias("cleaned")))).alias("f"))
+            .withColumn("table", F.concat_ws("__", "bq_table_prefix", sanitize_name("table_name")))
             .collect())
     plan = []
     for r in sorted(meta, key=lambda r: (r.bq_table_prefix, r.table_name)):
-        fields = [(x.field_name, x.field_type) for x in r.f]
-        plan.append((f"{r.bq_table_prefix}__{sanitize(r.table_name)}", r.base_id, r.table_name, fields))
+        columns = column_names([x.cleaned for x in r.f])
+        plan.append((r.table, r.base_id, r.table_name, [(x.field_name, x.field_type, c) for x, c in zip(r.f, columns)]))
     return plan

@@ -9,7 +9,7 @@ from tests.compare import data_dir
 
 
 def test_column_names_collide_in_schema_order():
-    assert capture.column_names(["Zip Code", "zip-code", "2nd", "???", "Zip_Code"]) == [
+    assert capture.column_names(["zip_code", "zip_code", "_2nd", "_unnamed", "zip_code"]) == [
         "zip_code", "zip_code_2", "_2nd", "_unnamed", "zip_code_3"]
 
 
@@ -21,11 +21,12 @@ def test_typed_table_follows_catalog(spark):
     ], "as_of_date string, base_id string, table_name string, airtable_record_id string, fields string") \
         .withColumn("as_of_date", F.to_date("as_of_date")).withColumn("synced_at", F.current_timestamp()) \
         .withColumn("airtable_created_time", F.current_timestamp())
-    fields = [("Score", "number"), ("Count", "count"), ("Done", "checkbox"), ("When", "dateTime"),
-              ("Tags", "multipleSelects"), ("Missing", "singleLineText")]
+    fields = [("Score", "number", "score"), ("Count", "count", "count"), ("Done", "checkbox", "done"), ("Checked", "checkbox", "checked"),
+              ("When", "dateTime", "when"), ("Tags", "multipleSelects", "tags"), ("Missing", "singleLineText", "missing")]
     out = {r._airtable_record_id: r for r in capture.typed_table(recs, "b1", "T", fields).collect()}
     assert out["r1"].score == 4.5 and out["r1"]["count"] == 3 and out["r1"].done is True
     assert str(out["r1"].when) == "2026-08-01 10:00:00" and out["r1"].tags == '["x"]' and out["r1"].missing is None
+    assert out["r1"].checked is None  # an absent field is unknown, not false
     assert out["r2"].score is None and out["r2"].done is False and out["r2"]["count"] is None
 
 
