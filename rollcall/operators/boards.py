@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import EMAIL_IN_TEXT, PHONE_IN_TEXT, WS_CLASS, strip_ws
+from rollcall.functions.text import EMAIL_IN_TEXT, PHONE_IN_TEXT, WS_CLASS, phone_key, strip_ws
 from rollcall.operators.snapshots import latest_snapshot
 
 PIPELINE_KIND = "volunteer_pipeline"
@@ -69,6 +69,12 @@ def card_email(email_field: str = "_email_field", from_notes: str = "_email_note
     return F.nullif(F.lower(strip_ws(F.coalesce(field, notes))), F.lit(""))
 
 
+def card_phone(phone_field: str = "_phone_field", from_notes: str = "_phone_notes") -> Column:
+    """Contact phone: named custom field first, then notes past their email when allowed."""
+    notes = F.regexp_substr(_without_first(F.col("task.notes"), EMAIL_IN_TEXT), F.lit(PHONE_IN_TEXT))
+    return phone_key(F.coalesce(_nonblank(_field_value(phone_field)), F.when(F.col(from_notes), notes)))
+
+
 def split_title(title: Column) -> tuple[Column, Column]:
     """First whitespace-delimited token of the trimmed title, and the trimmed rest."""
     t = strip_ws(title)
@@ -302,26 +308,32 @@ def board_structure_snapshot(cards: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def board_structure_drift(snapshots: DataFrame) -> DataFrame:
-    """Changes of each board's layout between its successive pulls.
+    """What is new in each board's layout on each pulled day after its first.
 
-    Renamed sections are tracked by section id; added and removed sections,
-    newly seen custom fields and sections unknown to the registry's stage
-    order are listed.  The window is per board, whose partition holds one
-    row per pulled day.
+    Layouts are read off the cards, so a section without cards is unseen,
+    not gone: a section or custom field is new only the first time that its
+    id or name appears, and a section is renamed when its name differs from
+    the last one seen for its id.
     """
-    sec = F.arrays_zip(F.col("section_gids").alias("gid"), F.col("section_names").alias("name"))
-    w = Window.partitionBy("project_gid").orderBy("as_of_date")
-    seq = snapshots.select("project_gid", "as_of_date", sec.alias("_s"), "custom_field_names", "unknown_sections") \
-        .withColumn("_ps", F.lag("_s").over(w)).withColumn("_pf", F.lag("custom_field_names").over(w)) \
-        .withColumn("previous_as_of_date", F.lag("as_of_date").over(w)).filter(F.col("previous_as_of_date").isNotNull())
-    renamed = F.transform(F.filter("_s", lambda s: F.exists("_ps", lambda p: (p["gid"] == s["gid"]) & (p["name"] != s["name"]))),
-                          lambda s: F.concat_ws(" -> ", F.get(F.filter("_ps", lambda p: p["gid"] == s["gid"]), 0)["name"],
-                                                s["name"]))
-    added = F.transform(F.filter("_s", lambda s: ~F.exists("_ps", lambda p: p["gid"] == s["gid"])), lambda s: s["name"])
-    removed = F.transform(F.filter("_ps", lambda p: ~F.exists("_s", lambda s: s["gid"] == p["gid"])), lambda p: p["name"])
-    out = seq.select("project_gid", "as_of_date", "previous_as_of_date", renamed.alias("renamed_sections"),
-                     added.alias("added_sections"), removed.alias("removed_sections"),
-                     F.array_except("custom_field_names", F.coalesce("_pf", F.array().cast("array<string>")))
-                     .alias("new_custom_fields"), "unknown_sections")
-    return out.withColumn("has_drift", (F.size("renamed_sections") + F.size("added_sections")
-                                        + F.size("removed_sections") + F.size("new_custom_fields")) > 0)
+    board = Window.partitionBy("project_gid").orderBy("as_of_date")
+    days = snapshots.select("project_gid", "as_of_date", "unknown_sections",
+                            F.lag("as_of_date").over(board).alias("previous_as_of_date"))
+    section = F.explode(F.arrays_zip(F.col("section_gids").alias("key"), F.col("section_names").alias("name")))
+    parts = (snapshots.select("project_gid", "as_of_date", F.lit("section").alias("part"), section.alias("p"))
+             .select("project_gid", "as_of_date", "part", "p.key", "p.name")
+             .unionByName(snapshots.select("project_gid", "as_of_date", F.lit("field").alias("part"),
+                                           F.explode("custom_field_names").alias("key")).withColumn("name", F.col("key"))))
+    last = F.lag("name").over(Window.partitionBy("project_gid", "part", "key").orderBy("as_of_date"))
+    parts = parts.withColumn("last", last)
+
+    def names(part, condition, name):
+        return F.array_sort(F.collect_list(F.when((F.col("part") == part) & condition, name)))
+    changes = parts.groupBy("project_gid", "as_of_date").agg(
+        names("section", F.col("last") != F.col("name"), F.concat_ws(" -> ", "last", "name")).alias("renamed_sections"),
+        names("section", F.col("last").isNull(), F.col("name")).alias("added_sections"),
+        names("field", F.col("last").isNull(), F.col("name")).alias("new_custom_fields"))
+    kinds = ("renamed_sections", "added_sections", "new_custom_fields")
+    out = days.filter(F.col("previous_as_of_date").isNotNull()).join(changes, ["project_gid", "as_of_date"], "left")
+    return out.select("project_gid", "as_of_date", "previous_as_of_date",
+                      *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in kinds], "unknown_sections") \
+        .withColumn("has_drift", F.size(F.concat(*kinds)) > 0)

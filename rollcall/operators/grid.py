@@ -71,12 +71,12 @@ def melt_tracker_grid(grid: DataFrame) -> DataFrame:
 
 def check_melt(grid: DataFrame, melted: DataFrame) -> None:
     """Fail loudly when a tab lacks its header rows or a snapshot melts to nothing."""
-    hdr = grid_headers(grid)
-    missing = hdr.filter(F.col("columns").isNull() | (F.size("columns") == 0)).select("as_of_date", "tab").limit(5).collect()
+    tabs = grid.select("as_of_date", "tab").distinct()
+    labelled = grid_headers(grid).filter(F.size("columns") > 0)
+    missing = tabs.join(labelled, ["as_of_date", "tab"], "left_anti").limit(5).collect()
     if missing:
         raise ValueError(f"tabs without a header row of column names: {missing}")
-    empty = (hdr.select("as_of_date", "tab")
-             .join(melted.select("as_of_date", F.col("phase").alias("tab")).distinct(), ["as_of_date", "tab"], "left_anti")
+    empty = (tabs.join(melted.select("as_of_date", F.col("phase").alias("tab")).distinct(), ["as_of_date", "tab"], "left_anti")
              .limit(5).collect())
     if empty:
         raise ValueError(f"tabs that melted to no rows: {empty}")

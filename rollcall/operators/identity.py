@@ -83,6 +83,21 @@ def newest_person_rows(users: DataFrame, *columns: str) -> DataFrame:
     return agg.select("state", "email", *[F.col(f"_n.{c}").alias(c) for c in columns])
 
 
+def with_hour_joins(people: DataFrame, joined: str, least: int = 1) -> DataFrame:
+    """``people`` with ``hour_joins``: how many of their state joined in the same clock hour.
+
+    NULL without a join time, and for hours with fewer than ``least`` joins.
+    People without a join time get keys of their own that match no hour, so
+    that they spread over all tasks; adaptive execution splits a burst hour.
+    """
+    hour = F.unix_seconds(F.date_trunc("hour", joined))
+    apart = F.concat(F.lit("none "), F.xxhash64("email").cast("string"))
+    hours = (people.filter(F.col(joined).isNotNull()).groupBy("state", hour.cast("string").alias("_hour"))
+             .agg(F.count(F.lit(1)).alias("hour_joins")).filter(F.col("hour_joins") >= least))
+    keyed = people.withColumn("_hour", F.coalesce(hour.cast("string"), apart))
+    return keyed.join(hours, on=["state", "_hour"], how="left").drop("_hour")
+
+
 def flag_bulk_uploads(users: DataFrame, threshold: int = BULK_HOUR_THRESHOLD,
                       cycle_start: str = CYCLE_START) -> DataFrame:
     """Flag, never drop, people created in bulk.
@@ -90,14 +105,10 @@ def flag_bulk_uploads(users: DataFrame, threshold: int = BULK_HOUR_THRESHOLD,
     A person is a bulk upload when their newest code is the returning
     code, or when ``threshold`` or more people of their state joined in the
     same UTC clock hour.  People are counted after de-duplication, not rows.
-    The hourly counts are one row per (state, hour); a burst hour holding a
-    large share of people is split by the adaptive skew-join handling.
     """
     people = newest_person_rows(users, "join_date", "source_code").withColumn(
-        "join_at", read_timestamp_utc("join_date")).withColumn("_hour", F.date_trunc("hour", "join_at"))
-    hours = people.filter(F.col("_hour").isNotNull()).groupBy("state", "_hour").agg(
-        F.count(F.lit(1)).alias("hour_joins"))
-    joined = people.join(hours, on=["state", "_hour"], how="left")
+        "join_at", read_timestamp_utc("join_date"))
+    joined = with_hour_joins(people, "join_at")
     returning = F.lower(strip_ws("source_code")) == RETURNING_CODE
     return joined.select(
         "state", "email", "join_at", "hour_joins",

@@ -34,11 +34,17 @@ def attendance_model(signups: DataFrame, holdout: float = 0.25) -> DataFrame:
     """Probability that a registrant attends, learned from sessions with a recorded outcome.
 
     Features: role, the days between signing up and the session, the
-    session's start hour and weekday.  Rows carry their label (if any), the
-    probability, the prediction and the held-out accuracy of the fit.
+    session's start hour and weekday.  A registration counts once, as last
+    read.  The fit is judged on the latest sessions: those of the last
+    ``holdout`` of labelled registrations by date, which it does not see.
+    Rows carry their label (if any), the probability, the prediction and the
+    held-out accuracy, NULL when all outcomes are from one day.
     """
-    rows = signups.filter(F.col("status").isNull() | (F.col("status") != "CANCELLED")).select(
-        "as_of_date", "state", "registration_id", "training_id", "schedule_id", "role", "attended",
+    key = ("state", "training_id", "schedule_id", "registration_id")
+    newest = signups.groupBy(*key).agg(F.max(F.struct(
+        "as_of_date", "status", "role", "attended", "session_date", "signup_date", "start_time")).alias("_n"))
+    rows = newest.select(*key, "_n.*").filter(F.col("status").isNull() | (F.col("status") != "CANCELLED")).select(
+        "as_of_date", "state", "registration_id", "training_id", "schedule_id", "role", "attended", "session_date",
         F.coalesce(F.datediff("session_date", F.to_date("signup_date")), F.lit(0)).cast("double").alias("lead_days"),
         F.coalesce(F.substring("start_time", 1, 2).try_cast("double"), F.lit(0.0)).alias("hour"),
         F.coalesce(F.dayofweek("session_date"), F.lit(0)).cast("double").alias("weekday"),
@@ -50,9 +56,11 @@ def attendance_model(signups: DataFrame, holdout: float = 0.25) -> DataFrame:
                            F.lit(None).cast("double").alias("p_attend"),
                            F.lit(None).cast("boolean").alias("predicted_attend"),
                            F.lit(None).cast("double").alias("holdout_accuracy"))
-    train, test = labelled.randomSplit([1 - holdout, holdout], seed=SEED)
-    if train.select("label").distinct().limit(2).count() < 2 or test.limit(1).count() == 0:
-        train, test = labelled, labelled
+    cut = labelled.select(F.percentile_approx("session_date", 1 - holdout)).first()[0]
+    later = F.coalesce(F.col("session_date") > F.lit(cut), F.lit(False))
+    train, test = labelled.filter(~later), labelled.filter(later)
+    if train.select("label").distinct().limit(2).count() < 2:
+        train, test = labelled, labelled.limit(0)
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="role", outputCol="role_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["role_ix"], outputCols=["role_vec"], handleInvalid="keep"),

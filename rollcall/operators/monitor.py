@@ -33,13 +33,14 @@ def check_identity_quality(users: DataFrame) -> DataFrame:
 
 
 def detect_scope_regression(snapshots: DataFrame, as_of: str = REPORT_TODAY, scope: str = "state",
-                            failed: Sequence[str] = ()) -> DataFrame:
+                            failed: Sequence[str] = (), pulled: Sequence[str] = ()) -> DataFrame:
     """Label each scope on ``as_of`` against the last earlier day any scope landed rows.
 
     Missed days are skipped, so a drop is reported once and survives gaps.
-    ``regressed``: rows now none but some before; ``empty``: none either day
-    for a scope that was pulled; ``failed``: the pull itself failed (the
-    caller knows which); ``ok`` otherwise.
+    ``regressed``: rows now none but some before; ``empty``: none either day;
+    ``failed``: the pull itself failed; ``ok`` otherwise.  Only the caller
+    knows which pulls failed and which succeeded without rows, so scopes
+    named in ``failed`` and ``pulled`` are labelled even if no row names them.
     """
     day = F.lit(as_of).cast("date")
     baseline = snapshots.filter(F.col("as_of_date") < day).select(F.max("as_of_date")).scalar()
@@ -48,9 +49,12 @@ def detect_scope_regression(snapshots: DataFrame, as_of: str = REPORT_TODAY, sco
     counts = rows.groupBy(scope).agg(
         F.count_if(F.col("as_of_date") == day).alias("rows_now"),
         F.count_if(F.col("as_of_date") == baseline).alias("prior_rows"))
-    status = (F.when(F.col(scope).isin(list(failed)), F.lit("failed")) if failed else F.lit(None))
-    status = F.coalesce(status, F.when((F.col("rows_now") == 0) & (F.col("prior_rows") > 0), F.lit("regressed")),
-                        F.lit("ok"))
+    named = sorted({*failed, *pulled})
+    if named:
+        asked = snapshots.sparkSession.createDataFrame([(s,) for s in named], f"{scope} string")
+        counts = counts.join(asked, on=scope, how="full").fillna(0, ["rows_now", "prior_rows"])
+    status = (F.when(F.col(scope).isin(list(failed)), "failed").when(F.col("rows_now") > 0, "ok")
+              .when(F.col("prior_rows") > 0, "regressed").otherwise("empty"))
     return counts.select(scope, "rows_now", "prior_rows", status.alias("status"))
 
 

@@ -221,8 +221,8 @@ def export_roster(users: DataFrame, shift_totals: DataFrame) -> DataFrame:
     people = _newest_people(users)
     j = people.join(shift_totals, on=["state", "email"], how="left").fillna(0, ["shift_count", "upcoming_shift_count"])
     out = j.select(
-        "id", "state", "email", "first_name", "last_name", "phone_number", "county", "zip_code", "source_code",
-        F.array_join("source_codes_ever", ", ").alias("source_codes_ever"),
+        "id", "state", "email", "first_name", "last_name", "phone_number", "county", "zip_code", "join_date", "role",
+        "training", "source_code", F.array_join("source_codes_ever", ", ").alias("source_codes_ever"),
         "shift_count", "upcoming_shift_count", "first_shift_date", "latest_shift_date",
         F.when(F.col("is_active"), "Y").otherwise("N").alias("active"), "last_seen_date")
     return positions(out, [F.col("id").asc_nulls_last(), F.col("state"), F.col("email")])

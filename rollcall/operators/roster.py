@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import email_key, phone_key, read_timestamp_utc, strip_ws
-from rollcall.operators.boards import PIPELINE_KIND, board_membership, card_email, split_title
+from rollcall.functions.text import blank_to_null, email_key, phone_key, read_timestamp_utc, strip_ws
+from rollcall.operators.boards import PIPELINE_KIND, card_email, card_phone, split_title
 from rollcall.operators.harmonize import shifted_volunteers
-from rollcall.operators.identity import BULK_HOUR_THRESHOLD, CYCLE_START, RETURNING_CODE
+from rollcall.operators.identity import BULK_HOUR_THRESHOLD, CYCLE_START, RETURNING_CODE, with_hour_joins
 from rollcall.operators.publish import _newest_people
 from rollcall.operators.shifts import REPORT_TODAY, shift_rollup
 from rollcall.operators.snapshots import scope_latest_dates
@@ -34,14 +34,13 @@ def platform_branch(users: DataFrame, people: DataFrame | None = None) -> DataFr
     """Every person ever pulled from the platform, with bulk-upload flags."""
     people = (people if people is not None else _newest_people(users)).withColumn(
         "joined_at", read_timestamp_utc("join_date"))
-    hour = F.date_trunc("hour", "joined_at")
-    bursts = (people.filter(F.col("joined_at").isNotNull()).groupBy("state", hour.alias("_h"))
-              .agg(F.count(F.lit(1)).alias("_hour_joins")))
-    people = people.withColumn("_h", hour).join(bursts, on=["state", "_h"], how="left")
-    bulk = ((F.lower(strip_ws("source_code")) == RETURNING_CODE) | (F.col("_hour_joins") >= BULK_HOUR_THRESHOLD))
+    people = with_hour_joins(people, "joined_at", BULK_HOUR_THRESHOLD)
+    bulk = (F.lower(strip_ws("source_code")) == RETURNING_CODE) | F.col("hour_joins").isNotNull()
     return people.select(
-        "state", "email", "email_raw", "first_name", "last_name", phone_key("phone_number").alias("phone"), "county",
-        "zip_code", "role", "source_code", "source_codes_ever", "training", "joined_at",
+        "state", "email", "email_raw", *[blank_to_null(c).alias(c) for c in ("first_name", "last_name")],
+        phone_key("phone_number").alias("phone"),
+        *[blank_to_null(c).alias(c) for c in ("county", "zip_code", "role", "source_code")], "source_codes_ever",
+        blank_to_null("training").alias("training"), "joined_at",
         _cycle(F.col("joined_at")).alias("joined_this_cycle"), F.coalesce(bulk, F.lit(False)).alias("is_bulk_upload"),
         F.col("id").alias("ptv_id"), (F.lower(strip_ws("shifted")) == "yes").alias("ptv_shifted_flag"),
         F.lit(True).alias("in_ptv"), F.lit("ptv").alias("source_system"), "is_active", "first_seen_date",
@@ -73,40 +72,40 @@ def self_add_branch(contacts: DataFrame) -> DataFrame:
 def board_people(cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Every card with an email on enabled pipeline boards, over all pulls."""
     reg = (boards.filter(F.col("enabled") & (F.col("project_kind") == PIPELINE_KIND))
-           .select("project_gid", "state", F.col("name").alias("board_name"),
-                   F.col("email_field_name").alias("_email_field"), F.col("email_from_notes").alias("_email_notes")))
+           .select("project_gid", "state",
+                   F.col("email_field_name").alias("_email_field"), F.col("email_from_notes").alias("_email_notes"),
+                   F.col("phone_field_name").alias("_phone_field"), F.col("phone_from_notes").alias("_phone_notes")))
     rows = cards.filter(F.col("task").isNotNull()).join(F.broadcast(reg), on="project_gid")
     first, rest = split_title(F.col("task.name"))
     tags = F.array_join(F.array_sort(F.transform(F.col("task.tags"), lambda t: t["name"])), ", ")
     county = F.get(F.filter(F.col("task.custom_fields"), lambda f: F.lower(strip_ws(f["name"])) == "county"), 0)
     return rows.select(
-        "state", "project_gid", "board_name", "as_of_date", card_email().alias("email"),
-        F.col("task.gid").alias("task_gid"), F.col("task.name").alias("task_name"),
+        "state", "project_gid", "as_of_date", card_email().alias("email"), card_phone().alias("phone"),
         first.alias("first_name"), rest.alias("last_name"), county["display_value"].alias("county"),
         F.col("task.created_at").alias("created_at"), F.col("task.modified_at").alias("modified_at"),
-        board_membership()["section"]["name"].alias("stage"), F.coalesce(tags, F.lit("")).alias("tags"),
+        F.nullif(F.lower(tags), F.lit("")).alias("source_code"),
     ).filter(F.col("email").isNotNull())
 
 
 def board_branch(cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Board-only people: newest card per person; active when on the board's newest pull."""
     people = board_people(cards, boards)
-    latest = F.broadcast(scope_latest_dates(people, ["project_gid"]).withColumnRenamed("as_of_date", "_latest"))
+    latest = F.broadcast(scope_latest_dates(cards, ["project_gid"]).withColumnRenamed("as_of_date", "_latest"))
     people = people.join(latest, on="project_gid")
     agg = people.groupBy("state", "email").agg(
-        F.max(F.struct("as_of_date", "modified_at", "project_gid", "first_name", "last_name", "county",
-                       "created_at")).alias("_n"),
+        F.max(F.struct("as_of_date", "modified_at", "project_gid", "first_name", "last_name", "phone", "county",
+                       "source_code", "created_at")).alias("_n"),
         F.min("as_of_date").alias("first_seen_date"), F.max("as_of_date").alias("last_seen_date"),
-        F.array_sort(F.collect_set(F.when(F.col("tags") != "", F.lower("tags")))).alias("source_codes_ever"),
+        F.array_sort(F.collect_set("source_code")).alias("source_codes_ever"),
         F.bool_or(F.col("as_of_date") == F.col("_latest")).alias("is_active"))
 
     def n(c):
         return F.col(f"_n.{c}")
     return agg.select(
         "state", "email", F.col("email").alias("email_raw"), n("first_name").alias("first_name"),
-        n("last_name").alias("last_name"), F.lit(None).cast("string").alias("phone"), n("county").alias("county"),
+        n("last_name").alias("last_name"), n("phone").alias("phone"), n("county").alias("county"),
         F.lit(None).cast("string").alias("zip_code"), F.lit(None).cast("string").alias("role"),
-        F.lit(None).cast("string").alias("source_code"), "source_codes_ever",
+        n("source_code").alias("source_code"), "source_codes_ever",
         F.lit(None).cast("string").alias("training"), n("created_at").alias("joined_at"),
         _cycle(n("created_at")).alias("joined_this_cycle"), F.lit(False).alias("is_bulk_upload"),
         F.lit(None).cast("long").alias("ptv_id"), F.lit(None).cast("boolean").alias("ptv_shifted_flag"),
@@ -161,9 +160,13 @@ def _slug(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), "[^a-z0-9]+", "_")
 
 
-def volunteer_activity(roster: DataFrame, signups: DataFrame, cards: DataFrame, boards: DataFrame,
+def volunteer_activity(roster: DataFrame, signups: DataFrame, current_cards: DataFrame,
                        quizzes: DataFrame, checklists: DataFrame, incidents: DataFrame) -> DataFrame:
-    """One long feed of eight event kinds per person; every event needs an email."""
+    """One long feed of eight event kinds per person; every event needs an email.
+
+    A card's stage is one event, dated by the card's last change, however many
+    boards or reruns hold the card.
+    """
     def branch(df, etype, at, date, system, ref, detail):
         return df.select("state", "email", (F.lit(etype) if isinstance(etype, str) else etype).alias("event_type"),
                          at.cast("timestamp").alias("event_at"), date.alias("event_date"),
@@ -173,11 +176,9 @@ def volunteer_activity(roster: DataFrame, signups: DataFrame, cards: DataFrame,
     ptv = r.filter(F.col("source_system") == "ptv")
     adds = r.filter(F.col("source_system") == "airtable_self_add")
     board_adds = r.filter(F.col("source_system") == "asana")
-    people = board_people(cards, boards)
-    cur_cards = people.join(F.broadcast(scope_latest_dates(people, ["project_gid"])), on=["project_gid", "as_of_date"],
-                            how="left_semi").filter(F.col("stage").isNotNull())
-    tags = F.when(F.size("source_codes_ever") > 0, F.concat(F.lit(" ["), F.array_join("source_codes_ever", ", "),
-                                                           F.lit("]"))).otherwise(F.lit(""))
+    staged = current_cards.filter(F.col("email").isNotNull() & F.col("stage").isNotNull())
+    tags = F.coalesce(F.concat(F.lit(" ["), "source_code", F.lit("]")), F.lit(""))
+    score = F.concat(F.lit(": "), F.col("score").cast("string"), F.lit("/"), F.col("score_max").cast("string"))
     parts = [
         branch(ptv, "ptv_registered", F.col("joined_at"), F.to_date("joined_at"), "ptv", F.col("ptv_id"),
                F.col("source_code")),
@@ -185,15 +186,14 @@ def volunteer_activity(roster: DataFrame, signups: DataFrame, cards: DataFrame,
                F.lit("Self-added via form")),
         branch(board_adds, "asana_board_added", F.col("joined_at"), F.to_date("joined_at"), "asana", F.lit(None),
                F.concat(F.lit("Added to board"), tags)),
-        branch(cur_cards, F.concat(F.lit("asana_stage_"), _slug(F.col("stage"))), F.col("modified_at"),
-               F.to_date("modified_at"), "asana", F.col("task_gid"),
+        branch(staged, F.concat(F.lit("asana_stage_"), _slug(F.col("stage"))), F.col("task_modified_at"),
+               F.to_date("task_modified_at"), "asana", F.col("task_gid"),
                F.concat_ws(": ", F.col("board_name"), F.col("stage"))),
         branch(signups.filter(F.col("email").isNotNull()), "shift_claimed", F.col("claimed_at"),
                F.coalesce(F.to_date("claimed_at"), F.col("shift_date")), "ptv", F.col("shift_id"), F.col("locations")),
         branch(quizzes.filter(F.col("email").isNotNull()), "quiz_submitted", F.col("created_at"),
                F.to_date("created_at"), "airtable", F.col("record_id"),
-               F.concat(F.col("base_key"), F.lit(": "), F.col("score").cast("string"), F.lit("/"),
-                        F.col("score_max").cast("string"))),
+               F.concat(F.col("base_key"), F.coalesce(score, F.lit("")))),
         branch(checklists.filter(F.col("volunteer_email").isNotNull()).withColumnRenamed("volunteer_email", "email"),
                "checklist_submitted", F.col("created_at"), F.to_date("created_at"), "airtable", F.col("record_id"),
                F.col("polling_place")),
@@ -256,7 +256,12 @@ def reconcile_roster_counts(people: DataFrame, current_accounts: DataFrame) -> D
 def unmatched_signups(signups: DataFrame, people: DataFrame) -> DataFrame:
     """Per state: current signups, those with an email, and those matching nobody on the roster."""
     keys = people.select("state", "email").distinct().withColumn("_on", F.lit(True))
-    j = signups.join(keys, on=["state", "email"], how="left")
-    return j.groupBy("state").agg(
-        F.count(F.lit(1)).alias("signups"), F.count_if(F.col("email").isNotNull()).alias("with_email"),
-        F.count_if(F.col("email").isNotNull() & F.col("_on").isNull()).alias("unmatched"))
+    # Counted per person before the join: signups without an email are then one row per state.
+    held = signups.groupBy("state", "email").agg(F.count(F.lit(1)).alias("n"))
+    named = F.col("email").isNotNull()
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+    return held.join(keys, on=["state", "email"], how="left").groupBy("state").agg(
+        F.sum("n").alias("signups"), total(named).alias("with_email"),
+        total(named & F.col("_on").isNull()).alias("unmatched"))

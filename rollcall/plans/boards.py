@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import boards
+from rollcall.session import run_folder
 from rollcall.sources.tables import read_table
+from rollcall.sources.writes import read_slices, replace_slices
 
 
 def _cards(spark, data_dir):
     return read_table(spark, data_dir, "board_cards"), read_table(spark, data_dir, "board_sources")
 
 
-def flatten_board_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested task documents as one flat row per card, board and pull."""
-    return boards.flatten_board_tasks(*_cards(spark, data_dir))
+def flatten_board_tasks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store nested task documents as one flat row per card, board and pull; returns the stored rows.
+
+    Each board's day is replaced by its new rows; other boards and days stay.
+    """
+    store = store or run_folder(spark, "board-tasks")
+    flat = boards.flatten_board_tasks(*_cards(spark, data_dir))
+    replace_slices(flat, store, scope="project_gid")
+    return read_slices(flat, store)
 
 
 def board_current_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +52,5 @@ def board_structure_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def board_structure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Board layout changes between successive pulls: renames, added and removed sections, new fields."""
+    """Board layout changes between successive pulls: renamed and new sections, new fields."""
     return boards.board_structure_drift(boards.board_structure_snapshot(*_cards(spark, data_dir)))

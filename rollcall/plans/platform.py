@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import identity, monitor, shifts, snapshots
+from rollcall.session import run_folder
 from rollcall.sources.tables import read_table
+from rollcall.sources.writes import read_slices, replace_snapshot_slice
 
 # Snapshot day the daily jobs land and compare against.
 RUN_DAY = "2026-08-19"
@@ -79,14 +84,39 @@ def distinct_people_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.distinct_people_by_year(_shifts(spark, data_dir))
 
 
-def land_shift_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run day's shift pull as a typed slice."""
-    return shifts.land_shift_slice(_shifts(spark, data_dir), RUN_DAY)
+def _land(slice_: DataFrame, path: str, pulled: Sequence[str], failed: Sequence[str]) -> DataFrame:
+    """Store the run day's slice without the states whose pull failed; returns the stored day."""
+    if failed:
+        slice_ = slice_.filter(~F.col("state").isin(list(failed)))
+    replace_snapshot_slice(slice_, path, RUN_DAY, [s for s in pulled if s not in failed])
+    return read_slices(slice_, path).filter(F.col("as_of_date") == F.lit(RUN_DAY).cast("date"))
+
+
+def land_shift_snapshot(spark: SparkSession, data_dir: str, store: str | None = None,
+                        pulled: Sequence[str] = (), failed: Sequence[str] = ()) -> DataFrame:
+    """Land the run day's shift pull as a typed slice per state; returns the stored day.
+
+    ``pulled`` names states whose pull succeeded, with or without rows, and
+    ``failed`` those whose pull did not: the former are replaced, the latter
+    keep their stored rows.  Each state's label (ok, empty, regressed or
+    failed) is added to ``pull_status`` beside the slices.
+    """
+    pulls = _shifts(spark, data_dir)
+    store = store or run_folder(spark, "shift-slices")
+    landed = _land(shifts.land_shift_slice(pulls, RUN_DAY), f"{store}/shift_volunteers", pulled, failed)
+    labels = monitor.detect_scope_regression(pulls, RUN_DAY, failed=failed, pulled=pulled)
+    labels.withColumn("as_of_date", F.lit(RUN_DAY).cast("date")).write.mode("append").parquet(f"{store}/pull_status")
+    return landed
+
 
+def land_user_snapshot(spark: SparkSession, data_dir: str, store: str | None = None,
+                       pulled: Sequence[str] = (), failed: Sequence[str] = ()) -> DataFrame:
+    """Land the run day's account pull as a typed, duplicate-free slice per state; returns the stored day.
 
-def land_user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run day's account pull as a typed, duplicate-free slice."""
-    return identity.land_user_slice(_users(spark, data_dir), RUN_DAY)
+    ``pulled`` and ``failed`` are as for the shift pull.
+    """
+    store = store or run_folder(spark, "user-slices")
+    return _land(identity.land_user_slice(_users(spark, data_dir), RUN_DAY), f"{store}/users", pulled, failed)
 
 
 def check_identity_quality(spark: SparkSession, data_dir: str) -> DataFrame:

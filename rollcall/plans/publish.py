@@ -9,6 +9,7 @@ from rollcall.operators import monitor, publish, shifts
 from rollcall.session import run_folder
 from rollcall.sources.exports import write_target_exports
 from rollcall.sources.tables import read_table
+from rollcall.sources.writes import replace_snapshot_slice
 
 RUN_DAY = "2026-08-19"
 RUN_AT = "2026-08-19 12:00:00"
@@ -17,7 +18,8 @@ RUN_AT = "2026-08-19 12:00:00"
 EXPORT_HEADERS = {
     "row_no": "Row", "id": "Platform ID", "state": "State", "email": "Email", "first_name": "First Name",
     "last_name": "Last Name", "phone_number": "Phone", "county": "County", "zip_code": "Zip Code",
-    "source_code": "Source Code", "source_codes_ever": "Codes Ever", "shift_count": "Shifts",
+    "join_date": "Join Date", "role": "Role", "training": "Training", "source_code": "Source Code",
+    "source_codes_ever": "Codes Ever", "shift_count": "Shifts",
     "upcoming_shift_count": "Upcoming Shifts", "first_shift_date": "First Shift", "latest_shift_date": "Latest Shift",
     "active": "Active", "last_seen_date": "Last Seen",
 }
@@ -108,9 +110,7 @@ def sync_shift_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pulls, targets, dest = _t(spark, data_dir, "shift_pulls", "upsert_targets", "destination_rows")
     base = run_folder(spark, "shift-sync")
-    slice_ = shifts.land_shift_slice(pulls, RUN_DAY)
-    (slice_.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_date", "state").parquet(f"{base}/shift_volunteers"))
+    replace_snapshot_slice(shifts.land_shift_slice(pulls, RUN_DAY), f"{base}/shift_volunteers", RUN_DAY)
     classified = publish.classify_upsert(pulls, targets, dest)
     people = publish.incoming_people(pulls, targets)
     publish.apply_upsert(dest, people, classified, targets, RUN_AT).write.mode("overwrite").partitionBy(

@@ -38,7 +38,7 @@ def volunteer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     people = roster.volunteers(users, pulls, fs, fr, cards, regs).checkpoint(eager=True)
     current = harmonize.shared_current_records(fr)
     return roster.volunteer_activity(
-        people, shifts.shift_signups(pulls), cards, regs, harmonize.quiz_responses(fs, fr, current),
+        people, shifts.shift_signups(pulls), boards.board_current_cards(cards, regs), harmonize.quiz_responses(fs, fr, current),
         harmonize.checklist_submissions(fs, fr, fc, current), harmonize.incident_reports(fs, fr, current))
 
 

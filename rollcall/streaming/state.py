@@ -53,18 +53,22 @@ def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame
 
 
 def users_updates(stream: DataFrame) -> DataFrame:
-    """Highest id per (state, day, email) of the pulled accounts."""
-    rows = stream.select("state", "as_of_date", email_key("email").alias("email"), "id").filter(
-        F.col("email").isNotNull())
-    return rows.groupBy("state", "as_of_date", "email").agg(F.max("id").alias("id"))
+    """Each person's newest day and the highest id on it.
+
+    State grows with people, not with pulls.  Rows without an email share one
+    entry per state, so that a day that holds nothing else still counts as
+    the state's newest.
+    """
+    return stream.groupBy("state", email_key("email").alias("email")).agg(
+        F.max(F.struct("as_of_date", "id")).alias("newest"))
 
 
 def users_current_from_store(store: DataFrame) -> DataFrame:
     """Current accounts: each state's newest day; a late older day never wins."""
-    per_key = store.groupBy("state", "as_of_date", "email").agg(F.max("id").alias("id"))
-    latest = F.broadcast(per_key.groupBy("state").agg(F.max("as_of_date").alias("as_of_date")))
-    return (per_key.join(latest, on=["state", "as_of_date"], how="left_semi")
-            .groupBy("state", "email").agg(F.max("id").alias("id")))
+    people = store.groupBy("state", "email").agg(F.max("newest").alias("newest")).select("state", "email", "newest.*")
+    latest = F.broadcast(store.groupBy("state").agg(F.max("newest.as_of_date").alias("as_of_date")))
+    return (people.filter(F.col("email").isNotNull())
+            .join(latest, on=["state", "as_of_date"], how="left_semi").select("state", "email", "id"))
 
 
 def claims_updates(stream: DataFrame) -> DataFrame:
