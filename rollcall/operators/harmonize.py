@@ -118,8 +118,9 @@ def harmonize(entity: Entity, sources: DataFrame, records: DataFrame, current: D
     base = ["_reg_state", "_reg_prefix", "base_id", "airtable_record_id", "airtable_created_time", "synced_at",
             "table_name", "_m", "_ov"]
     present = "map_filter(_m, (k, v) -> schema_of_variant(v) <> 'VOID')"
-    named = (f"transform(map_entries(_mp), e -> named_struct('k', {P.SANITIZE_SQL.format(n='e.key')}, "
-             "'v', e.value))")
+    # Column names are only worked out for bases that override some.
+    named = (f"CASE WHEN _ov IS NOT NULL THEN transform(map_entries(_mp), e -> named_struct('k', {P.SANITIZE_SQL.format(n='e.key')}, "
+             "'v', e.value)) END")
     rows = rows.select(*base, F.expr(present).alias("_mp")).select(*base, "_mp", F.expr(named).alias("_es"))
     picks = []
     for i, t in enumerate(entity.targets):

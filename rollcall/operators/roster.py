@@ -132,17 +132,18 @@ def merge_by_precedence(*branches: DataFrame, keys=("state", "email")) -> DataFr
 
 def volunteers(users: DataFrame, shifts: DataFrame, form_sources: DataFrame, form_records: DataFrame,
                cards: DataFrame, boards: DataFrame, today: str = REPORT_TODAY,
-               people: DataFrame | None = None) -> DataFrame:
+               people: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """The all-time roster with shift totals (zero when a person holds none).
 
     ``people`` may carry the per-person platform table already built (and
     materialized) by the caller; the current accounts that flag form
     contacts are then its people seen on their state's newest day, so the
-    pulls are not scanned again.
+    pulls are not scanned again.  ``current`` may likewise carry the current
+    form records.
     """
     ptv = platform_branch(users, people)
-    current = people.filter(F.col("is_active")).select("state", "email") if people is not None else None
-    contacts = shifted_volunteers(form_sources, form_records, users, current_keys=current)
+    accounts = people.filter(F.col("is_active")).select("state", "email") if people is not None else None
+    contacts = shifted_volunteers(form_sources, form_records, users, current_keys=accounts, current=current)
     self_adds = self_add_branch(contacts)
     board = board_branch(cards, boards)
     # Every form contact is a self-add candidate, so a board person known from

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,24 +35,16 @@ def latest_snapshot(df: DataFrame, scope: Sequence[str] = ("state",), date_col:
     return out.distinct() if distinct else out
 
 
-def newest_by(keys: Sequence[str], order: Sequence[Column], payload: Sequence[str], df: DataFrame,
-              name: str = "_newest") -> DataFrame:
-    """Top-1 row per key as an aggregate, not a window.
+def dedupe_reruns(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, the greatest by the ``order`` columns; all columns copied unchanged.
 
-    ``max(struct(order..., payload...))`` combines partially on the map side,
-    so a key that holds a large share of all rows is reduced before the
-    shuffle instead of landing whole in one task.
+    An aggregate, not a window: ``max(struct(order..., the rest...))``
+    combines partially on the map side, so a key that holds a large share of
+    all rows is reduced before the shuffle instead of landing whole in one
+    task.  Each column is carried once.
     """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(p) for p in payload]
-    agg = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias(name))
-    return agg.select(*keys, *[F.col(f"{name}.{p}").alias(p) for p in payload])
-
-
-def dedupe_reruns(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key, the greatest by ``order``; all columns copied unchanged."""
-    payload = [c for c in df.columns if c not in keys]
-    picked = newest_by(keys, order, payload, df)
-    return picked.select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    return df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_n")).select(*keys, "_n.*").select(*df.columns)
 
 
 def dedupe_record_reruns(records: DataFrame) -> DataFrame:
@@ -62,7 +54,7 @@ def dedupe_record_reruns(records: DataFrame) -> DataFrame:
     times fall back to the greatest payload text, so the pick is total.
     """
     return dedupe_reruns(records, ["as_of_date", "base_id", "table_name", "airtable_record_id"],
-                         [F.col("synced_at"), F.col("fields")])
+                         ["synced_at", "fields"])
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -76,20 +68,17 @@ def latest_records(records: DataFrame) -> DataFrame:
                                .withColumnRenamed("as_of_date", "_table_latest"))
     marked = records.join(table_latest, on=["base_id", "table_name"], how="inner").withColumn(
         "_on_latest", F.col("as_of_date") == F.col("_table_latest"))
-    payload = ["table_key", "bq_table_prefix", "state", "base_type", "airtable_created_time",
-               "fields", "as_of_date", "synced_at"]
-    agg = marked.groupBy(*key).agg(
-        F.max(F.struct(F.col("as_of_date").alias("_d"), F.col("synced_at").alias("_s"),
-                       F.col("fields").alias("_f"), *[F.col(p) for p in payload])).alias("_n"),
-        F.bool_or("_on_latest").alias("is_in_latest_run"))
-    return agg.select(*key, *[F.col(f"_n.{p}").alias(p) for p in payload], "is_in_latest_run")
+    payload = ["table_key", "bq_table_prefix", "state", "base_type", "airtable_created_time"]
+    agg = marked.groupBy(*key).agg(F.max(F.struct("as_of_date", "synced_at", "fields", *payload)).alias("_n"),
+                                   F.bool_or("_on_latest").alias("is_in_latest_run"))
+    return agg.select(*key, *[f"_n.{c}" for c in (*payload, "fields", "as_of_date", "synced_at")], "is_in_latest_run")
 
 
 def current_records(records: DataFrame) -> DataFrame:
     """Current records: each base table's newest capture, latest sync per record."""
     latest = latest_snapshot(records, scope=("base_id", "table_name"), drop=(), distinct=False)
     return dedupe_reruns(latest, ["base_id", "table_name", "airtable_record_id"],
-                         [F.col("synced_at"), F.col("fields")])
+                         ["synced_at", "fields"])
 
 
 LATEST_SNAPSHOT_SQL = """

@@ -35,8 +35,8 @@ def volunteer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     # The roster feeds three branches of the feed; checkpointing it (in the
     # shared checkpoint folder) computes it once and shortens the lineage.
     checkpoint_dir(spark)
-    people = roster.volunteers(users, pulls, fs, fr, cards, regs).checkpoint(eager=True)
     current = harmonize.shared_current_records(fr)
+    people = roster.volunteers(users, pulls, fs, fr, cards, regs, current=current).checkpoint(eager=True)
     return roster.volunteer_activity(
         people, shifts.shift_signups(pulls), boards.board_current_cards(cards, regs), harmonize.quiz_responses(fs, fr, current),
         harmonize.checklist_submissions(fs, fr, fc, current), harmonize.incident_reports(fs, fr, current))

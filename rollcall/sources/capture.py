@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import payload as P
 from rollcall.functions.text import sanitize_name
-from rollcall.operators.snapshots import current_records
 
 # Field types of the form database and the column types they land as.
 DOUBLE_TYPES = ("number", "currency", "percent", "duration")
@@ -48,9 +47,9 @@ def _typed(field: str, field_type: str):
     return F.expr(f"CAST({v} AS STRING)")
 
 
-def typed_table(records: DataFrame, base_id: str, table_name: str, fields: list[tuple[str, str, str]]) -> DataFrame:
+def typed_table(current: DataFrame, base_id: str, table_name: str, fields: list[tuple[str, str, str]]) -> DataFrame:
     """The current records of one source table with a column per catalog field: (name, type, column)."""
-    cur = current_records(records.filter((F.col("base_id") == base_id) & (F.col("table_name") == table_name)))
+    cur = current.filter((F.col("base_id") == base_id) & (F.col("table_name") == table_name))
     cur = cur.withColumn("_m", P.parse_payload("fields"))
     cols = [_typed(f, t).alias(n) for f, t, n in fields]
     return cur.select(F.col("airtable_record_id").alias("_airtable_record_id"),

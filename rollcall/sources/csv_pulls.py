@@ -39,12 +39,10 @@ def ingest_scoped_csv(spark: SparkSession, paths: Sequence[str], columns: Sequen
     captures the scope from each file's name.
     """
     headers = _headers(spark, paths).filter(F.col("header").isNotNull() & ~F.lower("header").contains("not found"))
-    groups: dict[str, list[str]] = {}
-    for row in headers.collect():
-        groups.setdefault(row.header, []).append(row.path)
+    groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
     out_schema = StructType([StructField(c, StringType()) for c in columns])
     parts = []
-    for header, files in groups.items():
+    for header, files in groups:
         names = [h.strip().strip('"') for h in header.split(",")]
         schema = StructType([StructField(n, StringType()) for n in names])
         df = (spark.read.option("header", True).option("multiLine", True).schema(schema).csv(files)

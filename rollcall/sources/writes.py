@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_slices(rows: DataFrame, path: str, scope: str = "state", day_col: str = "as_of_date") -> None:
-    """Replace each (day, scope) slice that ``rows`` holds under ``path``.
+def replace_slices(rows: DataFrame, path: str, scope: str = "state", by: str = "as_of_date") -> None:
+    """Replace each slice, a day of a scope unless ``by`` names another column, that ``rows`` holds under ``path``.
 
     Rows are first gathered by slice, so that a slice is a few files instead
     of one per task; adaptive execution splits a slice that is too large for
     one task.
     """
-    (rows.hint("rebalance", day_col, scope).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col, scope).parquet(path))
+    (rows.hint("rebalance", by, scope).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by, scope).parquet(path))
 
 
 def replace_snapshot_slice(rows: DataFrame, path: str, as_of: str, pulled: Sequence[str] = (),
