@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 
 PAYLOAD_TYPE = "map<string,variant>"
 
-# Column-name rule shared with the typed landing (see functions.text.sanitize_name).
-SANITIZE_SQL = ("(CASE WHEN {n} IS NULL THEN NULL ELSE coalesce(nullif(regexp_replace(regexp_replace(regexp_replace("
-                "regexp_replace(lower(regexp_replace({n}, '^[\\\\s\\\\x{{0B}}\\\\p{{Z}}\\\\x{{85}}\\\\x{{1C}}-\\\\x{{1F}}]+|"
-                "[\\\\s\\\\x{{0B}}\\\\p{{Z}}\\\\x{{85}}\\\\x{{1C}}-\\\\x{{1F}}]+$', '')), '[^a-z0-9_]', '_'), '_+', '_'), "
-                "'^_+|_+$', ''), '^([0-9])', '_$1'), ''), '_unnamed') END)")
-
 
 def sql_string(text: str) -> str:
     """A Spark SQL string literal."""
@@ -38,12 +32,6 @@ def value_sql(m: str, key: str) -> str:
     return f"(CASE WHEN schema_of_variant({v}) <> 'VOID' THEN {v} END)"
 
 
-def by_column_name_sql(m: str, name: str) -> str:
-    """Value whose display name sanitizes to the column name ``name``."""
-    v = f"try_element_at(map_values(map_filter({m}, (k, v) -> {SANITIZE_SQL.format(n='k')} = {name})), 1)"
-    return f"(CASE WHEN schema_of_variant({v}) <> 'VOID' THEN {v} END)"
-
-
 def is_scalar_sql(v: str) -> str:
     return (f"({v} IS NOT NULL AND NOT startswith(schema_of_variant({v}), 'ARRAY') "
             f"AND NOT startswith(schema_of_variant({v}), 'OBJECT') AND schema_of_variant({v}) <> 'VOID')")
@@ -71,29 +59,3 @@ def flag_sql(v: str) -> str:
 def first_sql(v: str) -> str:
     """First element of an array value as text (lookups and record links)."""
     return f"(CASE WHEN startswith(schema_of_variant({v}), 'ARRAY') THEN try_variant_get({v}, '$[0]', 'string') END)"
-
-
-def value(m: str, key: str) -> Column:
-    return F.expr(value_sql(m, key))
-
-
-def first_present(m: str, keys) -> Column:
-    """Value of the first listed display name present in the payload."""
-    return F.expr("coalesce(" + ", ".join(value_sql(m, k) for k in keys) + ")" if len(keys) > 1
-                  else value_sql(m, keys[0]))
-
-
-def is_scalar(v: str) -> Column:
-    return F.expr(is_scalar_sql(v))
-
-
-def as_text(v: str) -> Column:
-    return F.expr(text_sql(v))
-
-
-def as_long(v: str) -> Column:
-    return F.expr(long_sql(v))
-
-
-def first_element(v: str) -> Column:
-    return F.expr(first_sql(v))

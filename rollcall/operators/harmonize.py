@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import payload as P
-from rollcall.functions.text import email_key
+from rollcall.functions.text import email_key, sanitize_name
 from rollcall.operators.snapshots import current_records, latest_snapshot
 
 OVERRIDES_TYPE = "map<string,map<string,string>>"
@@ -119,9 +119,9 @@ def harmonize(entity: Entity, sources: DataFrame, records: DataFrame, current: D
             "table_name", "_m", "_ov"]
     present = "map_filter(_m, (k, v) -> schema_of_variant(v) <> 'VOID')"
     # Column names are only worked out for bases that override some.
-    named = (f"CASE WHEN _ov IS NOT NULL THEN transform(map_entries(_mp), e -> named_struct('k', {P.SANITIZE_SQL.format(n='e.key')}, "
-             "'v', e.value)) END")
-    rows = rows.select(*base, F.expr(present).alias("_mp")).select(*base, "_mp", F.expr(named).alias("_es"))
+    named = F.when(F.col("_ov").isNotNull(), F.transform(F.map_entries("_mp"), lambda e: F.struct(
+        sanitize_name(e["key"]).alias("k"), e["value"].alias("v"))))
+    rows = rows.select(*base, F.expr(present).alias("_mp")).select(*base, "_mp", named.alias("_es"))
     picks = []
     for i, t in enumerate(entity.targets):
         name = P.sql_string(t.name)

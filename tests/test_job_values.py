@@ -119,6 +119,24 @@ def test_overlap_of_sources(spark):
     assert got == {"PA": (3, 2, 2, 0, 1, 0), "OH": (1, 0, 1, 0, 0, 0)}
 
 
+def test_contract_columns_follow_overrides_then_candidates(spark):
+    # Made-up captures: one base redirects the name and drops the county, the other has no overrides.
+    overrides = json.dumps({"polling_places": {"name": "site_name", "county": None}})
+    bases = spark.createDataFrame([("b1", "GA", "ga", "field_report", True, None, overrides), ("b2", "PA", "pa", "field_report", True, ["Other"], None),
+                                   ("b3", "OH", "oh", "field_report", False, None, None)],
+                                  "base_id string, state string, bq_table_prefix string, base_type string, enabled boolean, "
+                                  "exclude_tables array<string>, canonical_overrides string")
+    at, day = dt.datetime(2026, 8, 1), dt.date(2026, 8, 19)
+    values = json.dumps({"Site  Name": "Hall", "Polling Place": "Gym", "County": ["Lane"], "Zip": 4854.0, "City": None})
+    records = spark.createDataFrame([(day, b, "Polling Places", f"r{b}", at, at, values) for b in ("b1", "b2", "b3")],
+                                    "as_of_date date, base_id string, table_name string, airtable_record_id string, "
+                                    "airtable_created_time timestamp, synced_at timestamp, fields string")
+    got = {r.base_id: (r.state, r.name, r.county, r.zip_code, r.city) for r in harmonize.polling_places(bases, records).collect()}
+    assert got == {"b1": ("GA", "Hall", None, "4854", None), "b2": ("PA", "Gym", None, "4854", None)}
+    text = records.withColumn("fields", F.lit('{"Polling Place": "Gym", "County": "Lane"}'))
+    assert {r.base_id: (r.name, r.county) for r in harmonize.polling_places(bases, text).collect()} == {"b1": (None, None), "b2": ("Gym", "Lane")}
+
+
 def test_quiz_scores_found_per_base(spark):
     rows = [("PA", "k", "b1", 3, 5), ("PA", "k", "b1", None, 5), ("OH", "o", "b2", None, None)]
     got = harmonize.quiz_score_coverage(spark.createDataFrame(rows, "state string, base_key string, base_id string, score long, score_max long"))
