@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from rollcall.llm.stored import counted, stored
 from rollcall.sources.tables import read_table
 
-# Shorter lines are left alone: they are headings, list items and closing words.
-LEAST_WORDS = 4
+# White space that may stand around a line or between its words.
+SPACES = " \t\r\x0b\x0c\xa0\u3000"
 # From this length on, a line one word away from an earlier one repeats it.
 NEAR_WORDS = 8
 
 _MASK = (1 << 62) - 1
 
 
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(SPACES))
+
+
 def _words(line: Column) -> Column:
-    return F.split(F.trim(line), " ")
+    return F.split(_bare(line), f"[{SPACES}]+")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -59,8 +63,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ends = F.when(F.size("words") >= NEAR_WORDS, F.array(
         F.xxhash64(F.lit("head"), F.slice("words", 1, NEAR_WORDS // 2)),
         F.xxhash64(F.lit("tail"), F.slice("words", -(NEAR_WORDS // 2), NEAR_WORDS // 2))))
-    lines = (_lines(docs).withColumn("words", words).filter(F.size("words") >= LEAST_WORDS)
-             .select(F.struct("id", "no").alias("place"), F.xxhash64(F.trim("line")).alias("line"), ends.alias("ends")))
+    lines = (_lines(docs).withColumn("line", _bare(F.col("line"))).filter("line <> ''").withColumn("words", words)
+             .select(F.struct("id", "no").alias("place"), F.xxhash64("line").alias("line"), ends.alias("ends")))
     lines = stored(lines, "lines")
     first = stored(lines.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"),
                                              F.max(F.element_at("ends", 1)).alias("head"), F.max(F.element_at("ends", 2)).alias("tail")), "lines")
@@ -93,8 +97,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` without repeated lines, plus n_lines and n_dropped.
 
     A line goes if an earlier one is equal up to white space around it, or,
-    from eight words on, if an earlier one differs by one word.  Lines of fewer
-    than four words stay.  Every row and column stays; a text may become
+    from eight words on, if an earlier one differs by one word.  Blank lines
+    stay.  Every row and column stays; a text may become
     empty.  NULL texts stay NULL with no lines.  Rows that repeat an id share
     what is dropped, and NULL ids are one document.  Columns named n_lines or
     n_dropped are replaced.
