@@ -2,8 +2,9 @@
 
 Every vector is filed under several of the centroids near it, so that those
 at a border are found from either side.  A search walks a small graph of the
-centroids, which every task holds in memory, and reads only the lists whose
-centroid is hardly farther than the nearest one.
+centroids, which every task holds in memory, and reads the lists whose
+centroid is hardly farther than the nearest one, and as many more as it takes
+to hold all the rows asked for.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ SAMPLE = 32_768
 MOST_LISTS = SAMPLE // 16
 # Lists that a vector is filed in, and how much farther than the nearest centroid theirs may be.
 COPIES, FILED = 8, 1.3
-# Lists that a search considers, and how much farther than the nearest centroid theirs may be.
+# Lists that a search considers, and how much farther than the nearest centroid those may be that it always reads.
 BEAM, READ = 48, 1.5
 # Links of each centroid to near ones and to distant ones.
 NEAR_LINKS, FAR_LINKS = 16, 4
@@ -91,8 +92,45 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _filed(points: DataFrame, index: tuple, ratio: float, most: int) -> DataFrame:
-    """(list, point, vector): each point under the lists whose centroids are within ``ratio`` of its nearest."""
+def lists_to_read(points: np.ndarray, centroids: np.ndarray, links: np.ndarray, homes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list) of each list that a search for a point reads.
+
+    ``homes`` counts the vectors nearest to each centroid.  As every vector has
+    one home, lists that are home to ``least`` vectors hold as many different
+    ones, so each search goes on to farther lists until it has that many.
+    """
+    lists, apart = search_centroids(points, centroids, links)
+    found = np.isfinite(apart)
+    held = np.cumsum(np.where(found, homes[lists], 0), axis=1)
+    before = np.concatenate((np.zeros((len(points), 1), np.int64), held[:, :-1]), axis=1)
+    row, at = np.nonzero(found & ((apart <= READ * apart[:, :1]) | (before < least)))
+    rows, read = [row], [lists[row, at]]
+    for short in np.flatnonzero(held[:, -1] < least):
+        others = np.setdiff1d(np.arange(len(centroids)), lists[short][found[short]])
+        others = others[np.argsort(squared_distances(points[short: short + 1], centroids[others])[0], kind="stable")]
+        more = others[held[short, -1] + np.cumsum(homes[others]) - homes[others] < least]
+        rows.append(np.full(len(more), short))
+        read.append(more)
+    return np.concatenate(rows), np.concatenate(read)
+
+
+def _wanted(points: DataFrame, index: tuple, homes: np.ndarray, least: int) -> DataFrame:
+    """(list, point, vector): each point under the lists that a search for it reads."""
+    shipped = points.sparkSession.sparkContext.broadcast((*index, homes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), 512):
+                part = batch.slice(a, 512)
+                row, lists = lists_to_read(_matrix(part["vector"]), *shipped.value, least)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lists), part["point"].take(pa.array(row)), part["vector"].take(pa.array(row))], ["list", "point", "vector"])
+
+    return points.select("point", "vector").mapInArrow(run, "list bigint, point bigint, vector array<double>")
+
+
+def _filed(points: DataFrame, index: tuple) -> DataFrame:
+    """(list, home, point, vector): each point under the lists whose centroids are hardly farther than its nearest, its home."""
     shipped = points.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +138,12 @@ def _filed(points: DataFrame, index: tuple, ratio: float, most: int) -> DataFram
             for a in range(0, len(batch), 512):
                 part = batch.slice(a, 512)
                 lists, apart = search_centroids(_matrix(part["vector"]), *shipped.value)
-                row, at = np.nonzero((apart <= ratio * apart[:, :1]) & np.isfinite(apart) & (np.arange(apart.shape[1]) < most))
+                row, at = np.nonzero((apart <= FILED * apart[:, :1]) & np.isfinite(apart) & (np.arange(apart.shape[1]) < COPIES))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists[row, at]), part["point"].take(pa.array(row)), part["vector"].take(pa.array(row))], ["list", "point", "vector"])
+                    [pa.array(lists[row, at]), pa.array(at == 0), part["point"].take(pa.array(row)), part["vector"].take(pa.array(row))],
+                    ["list", "home", "point", "vector"])
 
-    return points.select("point", "vector").mapInArrow(run, "list bigint, point bigint, vector array<double>")
+    return points.select("point", "vector").mapInArrow(run, "list bigint, home boolean, point bigint, vector array<double>")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -137,12 +176,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     centroids = fit_centroids(_matrix(sample), max(1, min(int(total ** 0.5), MOST_LISTS)))
     index = (centroids, link_centroids(centroids))
 
-    filed = stored(_filed(points, index, FILED, COPIES), "neighbours")
+    filed = stored(_filed(points, index), "neighbours")
+    homes = np.zeros(len(centroids), np.int64)
+    for r in filed.filter("home").groupBy("list").count().collect():
+        homes[r["list"]] = r["count"]
     blocks = filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     blocks = stored(blocks, "neighbours")
     held = filed.join(F.broadcast(blocks), "list").withColumn("block", F.expr("int(pmod(xxhash64(point), blocks))"))
     wanted = points.join(asked.select(F.col("query").alias("point")).distinct(), "point")
-    read = stored(_filed(wanted, index, READ, BEAM).join(F.broadcast(blocks), "list")
+    read = stored(_wanted(wanted, index, homes, k + 1).join(F.broadcast(blocks), "list")
                   .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))), "neighbours")
 
     def best(held: pa.Table, asked: pa.Table) -> pa.Table:

@@ -31,6 +31,15 @@ def test_neighbours_of_small_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(rows.limit(0), rows).count() == 0
 
 
+def test_small_tables_and_tight_groups_fill_every_result(spark):
+    r = np.random.default_rng(4)
+    tight = np.repeat(r.normal(size=(60, 8)), 5, axis=0) + r.normal(size=(300, 8)) * 1e-4
+    for matrix in (r.normal(size=(9, 8)), tight):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest_neighbours(rows, rows).groupBy("query_id").count().collect()
+        assert {x.query_id: x["count"] for x in found} == {i: min(10, len(matrix) - 1) for i in range(len(matrix))}
+
+
 def test_stages_keep_the_columns_and_most_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = read_table(spark, folder, "documents")
