@@ -24,6 +24,8 @@ WORDS = 5
 SIMILARITY = 75
 # 51 bands of 5 registers find a pair at the least similarity but for one in a million.
 REGISTERS, BAND = 256, 5
+# Elements whose orders of registers are held at a time.
+ORDERS = 1 << 16
 # Shingles that one comparison holds from each side; larger families are compared part by part.
 PART_SHINGLES = 2_000_000
 
@@ -31,24 +33,29 @@ PART_SHINGLES = 2_000_000
 def superminhash(elements: np.ndarray, owner: np.ndarray, sets: int, registers: int = REGISTERS) -> np.ndarray:
     """Signatures of ``sets`` sets; ``owner`` says which set each element belongs to.
 
-    An element visits the registers in an order of its own and offers rank
-    ``j`` plus a random fraction at its j-th visit, so each register gets small
-    ranks early.  A set is done once no later rank could lower any register.
-    ``registers`` is a power of two.
+    An element visits the registers in a random order of its own, shuffled as
+    far as it gets, and offers rank ``j`` plus a random fraction at its j-th
+    visit, so each register gets small ranks early.  A set is done once no
+    later rank could lower any register.
     """
     signature = np.full((sets, registers), np.iinfo(np.uint64).max, np.uint64)
-    flat, last = signature.reshape(-1), np.uint64(registers - 1)
-    start, step = elements & last, (elements >> np.uint64(16)) | np.uint64(1)
-    active = np.arange(len(elements))
-    for j in range(registers):
-        level = np.uint64(j)
-        fraction = mix(elements[active] + np.uint64(j * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(16)
-        register = (start[active] + level * step[active]) & last
-        np.minimum.at(flat, owner[active] * registers + register.astype(np.int64), (level << np.uint64(48)) | fraction)
-        open_sets = signature.max(axis=1) >= np.uint64(j + 1) << np.uint64(48)
-        active = active[open_sets[owner[active]]]
-        if not len(active):
-            break
+    flat = signature.reshape(-1)
+    for a in range(0, len(elements), ORDERS):
+        part, sets_of = elements[a: a + ORDERS], owner[a: a + ORDERS]
+        first, end = sets_of.min(), sets_of.max() + 1
+        order = np.tile(np.arange(registers, dtype=np.min_scalar_type(registers - 1)), (len(part), 1))
+        active = np.arange(len(part))
+        for j in range(registers):
+            drawn = mix(part[active] + np.uint64(j * 0x9E3779B97F4A7C15 % (1 << 64)))
+            # the low bits pick one of the registers not visited yet, the high ones are the fraction
+            pick = j + ((drawn & np.uint64(0xFFFF)) * np.uint64(registers - j) >> np.uint64(16)).astype(np.int64)
+            register = order[active, pick].astype(np.int64)
+            order[active, pick] = order[active, j]
+            np.minimum.at(flat, sets_of[active] * registers + register, (np.uint64(j) << np.uint64(48)) | (drawn >> np.uint64(16)))
+            open_sets = signature[first:end].max(axis=1) >= np.uint64(j + 1) << np.uint64(48)
+            active = active[open_sets[sets_of[active] - first]]
+            if not len(active):
+                break
     return signature
 
 
