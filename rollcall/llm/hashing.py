@@ -30,8 +30,9 @@ def _byte_table(keep) -> np.ndarray:
 # Words as runs of bytes that are not white space, or as runs of letters and digits.
 BETWEEN_SPACES = _byte_table(lambda b: b not in SPACES)
 ALPHANUMERIC = _byte_table(lambda b: b >= 0x80 or chr(b).isalnum())
-# Codes of bytes with A-Z read as a-z.
-_FOLDED = np.array([ord(chr(b).lower()) + 1 if b < 0x80 else b + 1 for b in range(256)], np.uint64)
+# Codes of bytes with A-Z read as a-z, or as they are.
+FOLDED = np.array([ord(chr(b).lower()) + 1 if b < 0x80 else b + 1 for b in range(256)], np.uint64)
+EXACT = np.arange(1, 257, dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -73,7 +74,8 @@ def blocks(texts: Sequence[bytes], limit: int = BLOCK_BYTES) -> Iterator[tuple[i
         yield first, len(texts)
 
 
-def word_hashes(texts: Sequence[bytes], word_bytes: np.ndarray = BETWEEN_SPACES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[bytes], word_bytes: np.ndarray = BETWEEN_SPACES,
+                codes: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and where each text's words begin (with the end)."""
     joined = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     inside = np.concatenate(([False], word_bytes[joined]))
@@ -81,7 +83,7 @@ def word_hashes(texts: Sequence[bytes], word_bytes: np.ndarray = BETWEEN_SPACES)
     starts, ends = edges[::2], edges[1::2]
     lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     bounds = np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
-    return span_hashes(_FOLDED[joined], starts, ends), bounds
+    return span_hashes(codes[joined], starts, ends), bounds
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:

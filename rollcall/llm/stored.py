@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import run_folder
@@ -18,6 +18,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def counted(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored side of a join, marked for broadcast if it has at most ``rows`` rows."""
+def counted(df: DataFrame, rows: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
+    """A stored side of a join, marked for broadcast if it has at most ``rows`` rows.
+
+    Where rows hold arrays or texts, ``weight`` says how many narrow rows each one is worth.
+    """
+    if weight is not None:
+        return F.broadcast(df) if (df.agg(F.sum(weight)).first()[0] or 0) <= rows else df
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
