@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from rollcall.llm.stored import stored
 from rollcall.sources.tables import read_table
 
-# Rotated coordinates that are stored for each vector.
-LEADING = 16
+# As many rotated coordinates are stored as it takes to hold this share of the vectors' spread.
+EXPLAINED = 0.8
 # Relative error that rounding may leave in a bound; a residual near zero keeps half of a double's digits.
 SLACK = 1e-6
 # Components above this size could overflow a squared distance.
@@ -46,8 +46,8 @@ def _summed(parts: DataFrame) -> dict[int, list]:
             for r in flat.groupBy("key").agg(F.collect_list(F.struct("at", "x")).alias("xs")).collect()}
 
 
-def principal_axes(vectors: DataFrame, components: int, leading: int = LEADING) -> np.ndarray:
-    """The axes along which (vec_id, vector) vary most, one a row; each task sends one matrix of moments."""
+def principal_axes(vectors: DataFrame, components: int, share: float = EXPLAINED) -> np.ndarray:
+    """The axes that hold ``share`` of the spread of (vec_id, vector), one a row; each task sends one matrix of moments."""
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((components + 1, components + 1))
         for batch in batches:
@@ -59,7 +59,9 @@ def principal_axes(vectors: DataFrame, components: int, leading: int = LEADING)
     total = np.array([rows[i] for i in range(components + 1)])
     mean = total[-1, :-1] / max(1.0, total[-1, -1])
     spread = total[:-1, :-1] / max(1.0, total[-1, -1]) - np.outer(mean, mean)
-    return np.linalg.eigh(spread)[1].T[::-1][:leading]
+    along, axes = np.linalg.eigh(spread)
+    held = np.cumsum(along[::-1]) / max(along.sum(), 1e-300)
+    return axes.T[::-1][: int(np.searchsorted(held, share)) + 1]
 
 
 def rotate(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
