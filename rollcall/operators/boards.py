@@ -274,66 +274,3 @@ select project_gid, count(*) as cards, count(em) as with_email, count(distinct e
        count(*) filter (where unranked) as unranked
 from t where rn = 1 group by project_gid
 """
-
-
-def board_structure_snapshot(cards: DataFrame, boards: DataFrame) -> DataFrame:
-    """One row per registered board and pull: its sections in order and its custom fields.
-
-    Sections and field names are gathered from the cards' memberships on the
-    board (bounded by the board's layout, not by its card count) and ordered
-    by the registry's stage order, unknown sections last by name.
-    """
-    rows = cards.filter(F.col("task").isNotNull()).select(
-        "as_of_date", "project_gid", board_membership()["section"].alias("_sec"),
-        F.transform(F.col("task.custom_fields"), lambda f: f["name"]).alias("_fields"))
-    per = rows.groupBy("as_of_date", "project_gid").agg(
-        F.collect_set("_sec").alias("_secs"), F.array_distinct(F.flatten(F.collect_set("_fields"))).alias("_f"),
-        F.count(F.lit(1)).alias("cards"))
-    reg = boards.select("project_gid", "state", F.col("name").alias("project_name"), "workspace_gid",
-                        "project_kind", F.col("stage_order").alias("_order"))
-    j = per.join(F.broadcast(reg), on="project_gid")
-    ranked = F.array_sort(F.transform(F.filter("_secs", lambda s: s.isNotNull()), lambda s: F.struct(
-        F.coalesce(stage_rank(s["name"], F.col("_order")), F.lit(1 << 30)).alias("r"), s["name"].alias("name"),
-        s["gid"].alias("gid"))))
-    return j.select(
-        "as_of_date", "project_gid", "project_name", "state", "workspace_gid", "project_kind",
-        F.transform(ranked, lambda s: s["name"]).alias("section_names"),
-        F.transform(ranked, lambda s: s["gid"]).alias("section_gids"),
-        F.array_sort(F.filter(F.transform(ranked, lambda s: s["name"]),
-                              lambda n: ~F.coalesce(F.array_contains(F.col("_order"), n), F.lit(False)))
-                     ).alias("unknown_sections"),
-        F.array_sort(F.filter("_f", lambda n: n.isNotNull())).alias("custom_field_names"),
-        F.size(F.filter("_f", lambda n: n.isNotNull())).cast("long").alias("n_custom_fields"),
-        "cards")
-
-
-def board_structure_drift(snapshots: DataFrame) -> DataFrame:
-    """What is new in each board's layout on each pulled day after its first.
-
-    Layouts are read off the cards, so a section without cards is unseen,
-    not gone: a section or custom field is new only the first time that its
-    id or name appears, and a section is renamed when its name differs from
-    the last one seen for its id.
-    """
-    board = Window.partitionBy("project_gid").orderBy("as_of_date")
-    days = snapshots.select("project_gid", "as_of_date", "unknown_sections",
-                            F.lag("as_of_date").over(board).alias("previous_as_of_date"))
-    section = F.explode(F.arrays_zip(F.col("section_gids").alias("key"), F.col("section_names").alias("name")))
-    parts = (snapshots.select("project_gid", "as_of_date", F.lit("section").alias("part"), section.alias("p"))
-             .select("project_gid", "as_of_date", "part", "p.key", "p.name")
-             .unionByName(snapshots.select("project_gid", "as_of_date", F.lit("field").alias("part"),
-                                           F.explode("custom_field_names").alias("key")).withColumn("name", F.col("key"))))
-    last = F.lag("name").over(Window.partitionBy("project_gid", "part", "key").orderBy("as_of_date"))
-    parts = parts.withColumn("last", last)
-
-    def names(part, condition, name):
-        return F.array_sort(F.collect_list(F.when((F.col("part") == part) & condition, name)))
-    changes = parts.groupBy("project_gid", "as_of_date").agg(
-        names("section", F.col("last") != F.col("name"), F.concat_ws(" -> ", "last", "name")).alias("renamed_sections"),
-        names("section", F.col("last").isNull(), F.col("name")).alias("added_sections"),
-        names("field", F.col("last").isNull(), F.col("name")).alias("new_custom_fields"))
-    kinds = ("renamed_sections", "added_sections", "new_custom_fields")
-    out = days.filter(F.col("previous_as_of_date").isNotNull()).join(changes, ["project_gid", "as_of_date"], "left")
-    return out.select("project_gid", "as_of_date", "previous_as_of_date",
-                      *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in kinds], "unknown_sections") \
-        .withColumn("has_drift", F.size(F.concat(*kinds)) > 0)

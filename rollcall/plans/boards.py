@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import boards
+from rollcall.operators import boards, layouts
 from rollcall.session import run_folder
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import read_table, read_tables
 from rollcall.sources.writes import read_slices, replace_slices
 
 
@@ -47,10 +47,10 @@ def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def board_structure_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per board and pull: sections in order, custom fields, card counts."""
-    return boards.board_structure_snapshot(*_cards(spark, data_dir))
+    """One row per board and pulled day: sections in display order, custom fields, owner, team and archived flag."""
+    return layouts.board_structure_snapshot(*read_tables(spark, data_dir, "board_documents", "board_sources"))
 
 
 def board_structure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Board layout changes between successive pulls: renamed and new sections, new fields."""
-    return boards.board_structure_drift(boards.board_structure_snapshot(*_cards(spark, data_dir)))
+    """Every change of a board's layout between its successive pulls."""
+    return layouts.board_structure_drift(board_structure_snapshot(spark, data_dir))

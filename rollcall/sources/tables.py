@@ -16,6 +16,7 @@ TABLES = (
     "user_pulls", "shift_pulls", "form_records", "field_catalog", "board_cards",
     "training_pages", "destination_rows", "tracker_grid", "form_sources",
     "board_sources", "upsert_targets", "export_targets", "source_codes",
+    "board_documents", "event_participations",
 )
 
 

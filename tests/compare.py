@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "user_pulls", "shift_pulls", "form_records", "field_catalog", "board_cards",
     "training_pages", "destination_rows", "tracker_grid", "form_sources",
-    "board_sources", "upsert_targets", "export_targets",
+    "board_sources", "upsert_targets", "export_targets", "event_participations",
 )
 
 

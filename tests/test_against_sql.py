@@ -2,9 +2,10 @@
 
 import pytest
 
-from rollcall.operators import boards, grid, harmonize, identity, monitor, pages, publish, shifts, snapshots
+from rollcall.operators import boards, grid, harmonize, history, identity, monitor, pages, publish, readiness, shifts, snapshots
 from rollcall.plans import boards as board_jobs
 from rollcall.plans import forms, platform, sheets, streams
+from rollcall.plans import history as history_jobs
 from rollcall.plans import publish as publish_jobs
 from rollcall.streaming import state
 
@@ -51,6 +52,11 @@ CASES = {
     "classify_upsert": (publish_jobs.classify_upsert, publish.CLASSIFY_UPSERT_SQL),
     "route_to_targets": (publish_jobs.route_to_targets, publish.ROUTE_TO_TARGETS_SQL),
     "unregistered_codes": (publish_jobs.unregistered_codes, publish.UNREGISTERED_CODES_SQL),
+    "account_history_periods": (history_jobs.account_history_periods, history.HISTORY_PERIODS_SQL),
+    "dropped_signups": (history_jobs.dropped_signups, history.DROPPED_SIGNUPS_SQL),
+    "record_edit_history": (history_jobs.record_edit_history, history.RECORD_EDITS_SQL),
+    "shift_readiness": (history_jobs.shift_readiness, readiness.SHIFT_READINESS_SQL),
+    "source_yield": (history_jobs.source_yield, readiness.SOURCE_YIELD_SQL),
     "stream_users_current": (streams.stream_users_current, state.STREAM_USERS_CURRENT_SQL),
     "stream_claims_hourly": (streams.stream_claims_hourly, state.STREAM_CLAIMS_HOURLY_SQL),
     "stream_latest_records": (streams.stream_latest_records, state.STREAM_LATEST_RECORDS_SQL),

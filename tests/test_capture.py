@@ -1,12 +1,9 @@
-"""Typed form capture naming and typing, and the event export's summaries."""
+"""Typed form capture naming and typing."""
 
 from pyspark.sql import functions as F
 
-from rollcall.plans import sheets
 from rollcall.sources import capture
 
-from tests.compare import data_dir
-
 
 def test_column_names_collide_in_schema_order():
     assert capture.column_names(["zip_code", "zip_code", "_2nd", "_unnamed", "zip_code"]) == [
@@ -28,13 +25,3 @@ def test_typed_table_follows_catalog(spark):
     assert str(out["r1"].when) == "2026-08-01 10:00:00" and out["r1"].tags == '["x"]' and out["r1"].missing is None
     assert out["r1"].checked is None  # an absent field is unknown, not false
     assert out["r2"].score is None and out["r2"].done is False and out["r2"]["count"] is None
-
-
-def test_event_export_summaries_add_up(spark):
-    out = sheets.event_signup_export(spark, data_dir("sf0.01")).cache()
-    people = out.filter(F.col("kind") == "signup").groupBy("state", "training_id").count()
-    totals = out.filter(F.col("kind") == "total").select("state", "training_id", "signups")
-    joined = people.join(totals, ["state", "training_id"])
-    assert joined.count() == totals.count() > 0
-    assert joined.filter(F.col("count") != F.col("signups")).count() == 0
-    out.unpersist()

@@ -143,20 +143,6 @@ def test_quiz_scores_found_per_base(spark):
     assert {tuple(r) for r in got.collect()} == {("PA", "k", "b1", 2, 1, 0.5, True), ("OH", "o", "b2", 1, 0, 0.0, False)}
 
 
-def test_board_layout_follows_the_registry_order(spark):
-    def card(gid, section, fields):
-        return (gid, [(("b1",), section)], [(f,) for f in fields])
-    rows = [("b1", dt.date(2026, 8, 19), card("t1", ("s2", "Met"), ["Email"])), ("b1", dt.date(2026, 8, 19), card("t2", ("s9", "Odd"), ["Phone"])),
-            ("b1", dt.date(2026, 8, 19), card("t3", ("s1", "New"), ["Email"]))]
-    cards = spark.createDataFrame(rows, "project_gid string, as_of_date date, task struct<gid: string, memberships: array<struct<project: "
-                                        "struct<gid: string>, section: struct<gid: string, name: string>>>, custom_fields: array<struct<name: string>>>")
-    registry = spark.createDataFrame([("b1", "NM", "Leads", "w", "volunteer_pipeline", ["New", "Met"])],
-                                     "project_gid string, state string, name string, workspace_gid string, project_kind string, stage_order array<string>")
-    r = boards.board_structure_snapshot(cards, registry).first()
-    assert (r.section_names, r.section_gids, r.unknown_sections) == (["New", "Met", "Odd"], ["s1", "s2", "s9"], ["Odd"])
-    assert (r.custom_field_names, r.n_custom_fields, r.cards) == (["Email", "Phone"], 2, 3)
-
-
 def test_incident_categories_are_learned_from_the_text(spark):
     # Made-up reports; the last two carry no category.
     texts = {"lines": "people waited in a long queue outside", "machines": "the scanner jammed and the tablet was offline"}

@@ -1,11 +1,10 @@
-"""CSV pull landing round trip, board layout drift, and roster reconciliation."""
+"""CSV pull landing round trip and roster reconciliation."""
 
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from rollcall.operators import boards
 from rollcall.plans import roster
 from rollcall.sources.csv_pulls import ingest_scoped_csv
 from rollcall.sources.tables import read_table
@@ -45,25 +44,6 @@ def test_csv_pulls_round_trip(spark):
     assert got.filter(F.col("state").isin("OH", "MI")).count() == 0
 
 
-def test_board_drift_tracks_renames_by_id(spark):
-    snaps = spark.createDataFrame([
-        ("b", "2026-08-17", ["s1", "s2"], ["New Lead", "Contacted"], ["Email"], []),
-        ("b", "2026-08-18", ["s1", "s2", "s3"], ["New Lead", "Reached", "Trained"], ["Email", "Phone"], ["Reached"]),
-        ("b", "2026-08-19", ["s1", "s3"], ["New Lead", "Trained"], ["Email"], []),
-        ("b", "2026-08-20", ["s1", "s2", "s3"], ["New Lead", "Met", "Trained"], ["Email", "Phone"], []),
-    ], "project_gid string, as_of_date string, section_gids array<string>, section_names array<string>, "
-       "custom_field_names array<string>, unknown_sections array<string>").withColumn("as_of_date", F.to_date("as_of_date"))
-    out = {str(r.as_of_date): r for r in boards.board_structure_drift(snaps).collect()}
-    assert set(out) == {"2026-08-18", "2026-08-19", "2026-08-20"}
-    d = out["2026-08-18"]
-    assert d.renamed_sections == ["Contacted -> Reached"] and d.added_sections == ["Trained"]
-    assert d.new_custom_fields == ["Phone"] and d.has_drift
-    # A section without cards for a day is neither removed nor new when it returns; its new name still shows.
-    assert not out["2026-08-19"].has_drift
-    back = out["2026-08-20"]
-    assert back.renamed_sections == ["Reached -> Met"] and not back.added_sections and not back.new_custom_fields
-
-
 def test_roster_agrees_with_current_accounts(spark):
     out = roster.reconcile_roster_counts(spark, data_dir("sf0.01")).collect()
     assert out and not [r for r in out if r.differs]
