@@ -6,10 +6,12 @@ tables reach people only through record links.  An :class:`Entity` states
 the target columns and where to look for each; :func:`harmonize` applies it
 to every enabled source of the entity's base type in a single plan.
 
-The registry is joined by broadcast (it lists a few dozen bases), and
-resolution happens on the parsed payload of each record, so the plan does
-not grow with the number of sources and no per-table metadata passes
-through the Spark driver.
+Which field feeds a column is decided once for each source table, from the
+fields that its current records have (:func:`resolved_fields`).  So two
+records of a table never take a column from different fields.  The registry
+and that choice hold a row per base or table and are joined by broadcast: the
+plan does not grow with the number of sources, and no metadata passes through
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -32,13 +34,17 @@ class Target:
     """One contract column: its name, how to read it, and where to look.
 
     ``kind`` is one of ``text`` (scalar as text), ``email`` (normalized
-    email), ``long``, ``flag`` (JSON true, else false) and ``first``
-    (first element of a lookup array).  ``sources`` are display names; the
-    first one present in a record wins.
+    email), ``phone`` (its last ten digits), ``long``, ``flag`` (JSON true,
+    else false), ``first`` (first element of a lookup array) and ``captured``
+    (the number that ``pattern`` captures from the field's own name).
+    ``pattern`` is matched against column-safe field names, of which the first
+    in order wins.  Without one, the first of ``sources``, display names, that
+    the table has is read.
     """
     name: str
     kind: str = "text"
     sources: tuple[str, ...] = ()
+    pattern: str | None = None
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,8 @@ def _typed_read(kind: str, x: str) -> str:
         return text
     if kind == "email":
         return EMAIL_SQL.format(text)
+    if kind == "phone":
+        return f"nullif(right(regexp_replace({text}, '[^0-9]', ''), 10), '')"
     if kind == "long":
         return f"try_cast(round(coalesce({d}, try_cast({text} AS DOUBLE))) AS BIGINT)"
     if kind == "flag":
@@ -103,42 +111,63 @@ def entity_sources(entity: Entity, sources: DataFrame, records: DataFrame,
     return joined.filter(keep).withColumn("_m", P.parse_payload("fields"))
 
 
+def _name_key(c: Column) -> Column:
+    """A field name with everything but letters and digits turned into underscores."""
+    return F.regexp_replace(F.lower(c), "[^a-z0-9]+", "_")
+
+
+def resolved_fields(entity: Entity, rows: DataFrame) -> DataFrame:
+    """(base_id, table_name, _k0, _k1, ...): the field that each column is read from, for every source table.
+
+    A registry override comes first, and gives no field if it is null or names
+    none of the table's columns.  Then comes the first field that fits the
+    column's pattern, or else the first of its candidates that the table has.
+    """
+    names = (rows.select("base_id", "table_name", F.explode(F.map_keys("_m")).alias("_k")).groupBy("base_id", "table_name")
+             .agg(F.sort_array(F.collect_set(F.struct(_name_key(F.col("_k")).alias("name"), F.col("_k").alias("field")))).alias("_fields")))
+    overrides = rows.filter(F.col("_ov").isNotNull()).groupBy("base_id").agg(F.any_value("_ov").alias("_ov"))
+    tables = names.join(F.broadcast(overrides), "base_id", "left")
+
+    def chosen(t: Target) -> Column:
+        if t.pattern:
+            usual = F.get(F.filter("_fields", lambda f: f["name"].rlike(t.pattern)), 0)["field"]
+        else:
+            has = F.transform("_fields", lambda f: f["field"])
+            usual = F.get(F.filter(F.array(*map(F.lit, t.sources)), lambda c: F.array_contains(has, c)), 0)
+        forced = F.get(F.filter("_fields", lambda f: sanitize_name(f["field"]) == F.try_element_at("_ov", F.lit(t.name))), 0)["field"]
+        return F.when(F.map_contains_key("_ov", t.name), forced).otherwise(usual)
+    return tables.select("base_id", "table_name", *[chosen(t).alias(f"_k{i}") for i, t in enumerate(entity.targets)])
+
+
 def harmonize(entity: Entity, sources: DataFrame, records: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Stack every enabled source's current records under the entity contract.
 
     Every branch starts with state (from the registry), base key, base id,
-    record id, creation and sync time.  Per record and contract column one
-    payload value is chosen: a registry override (a column name, or null
-    for none) beats the contract's candidates, the first present of which
-    wins.  That value's type, text and number are derived once, then read
-    as the column's type.  No sources gives an empty table with the full
-    schema.
+    record id, creation and sync time.  Each contract column is read from the
+    field that :func:`resolved_fields` gives for the record's table, whose
+    value's type, text and number are derived once and then read as the
+    column's type.  No sources gives an empty table with the full schema.
     """
     rows = entity_sources(entity, sources, records, current)
-    base = ["_reg_state", "_reg_prefix", "base_id", "airtable_record_id", "airtable_created_time", "synced_at",
-            "table_name", "_m", "_ov"]
-    present = "map_filter(_m, (k, v) -> schema_of_variant(v) <> 'VOID')"
-    # Column names are only worked out for bases that override some.
-    named = F.when(F.col("_ov").isNotNull(), F.transform(F.map_entries("_mp"), lambda e: F.struct(
-        sanitize_name(e["key"]).alias("k"), e["value"].alias("v"))))
-    rows = rows.select(*base, F.expr(present).alias("_mp")).select(*base, "_mp", named.alias("_es"))
-    picks = []
-    for i, t in enumerate(entity.targets):
-        name = P.sql_string(t.name)
-        default = "coalesce(" + ", ".join(f"try_element_at(_mp, {P.sql_string(k)})" for k in t.sources) + ")"
-        forced = f"try_element_at(filter(_es, e -> e.k = try_element_at(_ov, {name})), 1).v"
-        picks.append(F.expr(f"CASE WHEN map_contains_key(_ov, {name}) THEN {forced} ELSE {default} END").alias(f"_x{i}"))
-    rows = rows.select(*base, *picks)
+    # a field that is null throughout a table is none of its fields
+    rows = rows.withColumn("_m", F.expr("map_filter(_m, (k, v) -> schema_of_variant(v) <> 'VOID')"))
+    base = ["_reg_state", "_reg_prefix", "base_id", "airtable_record_id", "airtable_created_time", "synced_at", "table_name", "_m"]
+    chosen = [f"_k{i}" for i in range(len(entity.targets))]
+    rows = rows.select(*base).join(F.broadcast(resolved_fields(entity, rows)), ["base_id", "table_name"], "left")
+    rows = rows.select(*base, *chosen, *[F.expr(f"try_element_at(_m, _k{i})").alias(f"_x{i}") for i in range(len(chosen))])
     parts = []
     for i in range(len(entity.targets)):
         x = f"_x{i}"
         parts += [F.col(x), F.schema_of_variant(x).alias(f"{x}_t"), F.col(x).cast("string").alias(f"{x}_s"),
                   F.try_variant_get(x, "$", "double").alias(f"{x}_d")]
-    rows = rows.select(*base, *parts)
+    rows = rows.select(*base, *chosen, *parts)
     cols = [F.col("_reg_state").alias("state"), F.col("_reg_prefix").alias("base_key"), F.col("base_id"),
             F.col("airtable_record_id").alias("record_id"), F.col("airtable_created_time").alias("created_at"),
             F.col("synced_at")]
-    cols += [F.expr(_typed_read(t.kind, f"_x{i}")).alias(t.name) for i, t in enumerate(entity.targets)]
+    for i, t in enumerate(entity.targets):
+        value = (F.regexp_extract(_name_key(F.col(f"_k{i}")), t.pattern, 1).cast("long") if t.kind == "captured"
+                 else F.expr(_typed_read(t.kind, f"_x{i}")))
+        cols.append(value.alias(t.name))
     return rows.select(*cols, "table_name", "_m")
 
 
@@ -146,17 +175,22 @@ def _finish(df: DataFrame, entity: Entity, extra: tuple[str, ...] = ()) -> DataF
     return df.select(*COMMON_COLUMNS, *[t.name for t in entity.targets], *extra)
 
 
+# Grader column pattern: the maximum score is the number in the name.
+SCORE_KEY = r"^correct_answers_out_of_([0-9]+)$"
+
 QUIZ = Entity(
     name="quiz_responses", base_type="quiz",
     targets=(
         Target("email", "email", ("Email",)),
         Target("email_raw", "text", ("Email",)),
         Target("full_name", "text", ("Full Name",)),
+        Target("score", "long", pattern=SCORE_KEY),
+        Target("score_max", "captured", pattern=SCORE_KEY),
         Target("role_id", "long", ("Role ID",)),
         Target("role_id_2", "long", ("Role ID 2",)),
         Target("shift_type", "text", ("Shift", "What type of poll shift do you want?")),
     ),
-    computed=("score", "score_max", "passed"),
+    computed=("passed",),
 )
 
 INCIDENTS = Entity(
@@ -168,7 +202,7 @@ INCIDENTS = Entity(
         Target("volunteer_last_name", "text", ("Volunteer Last Name",)),
         Target("volunteer_email", "email", ("Volunteer Email",)),
         Target("volunteer_email_raw", "text", ("Volunteer Email",)),
-        Target("volunteer_phone", "text", ("Volunteer's Phone Number",)),
+        Target("volunteer_phone", "phone", ("Volunteer's Phone Number",)),
         Target("source", "text", ("Source",)),
         Target("caller", "text", ("Caller",)),
         Target("category", "text", ("Voting Issue Category",)),
@@ -203,7 +237,7 @@ SHIFTED_VOLUNTEERS = Entity(
         Target("first_name", "text", ("First Name",)),
         Target("last_name", "text", ("Last Name",)),
         Target("full_name", "text", ("Full Name",)),
-        Target("phone", "text", ("Phone Number", "Phone")),
+        Target("phone", "phone", ("Phone Number", "Phone")),
         Target("county", "text", ("County",)),
         Target("zip_code", "text", ("Zip", "Zip Code")),
         Target("unique_id", "long", ("Unique ID Column",)),
@@ -226,27 +260,14 @@ CHECKLISTS = Entity(
 
 ENTITIES = {e.name: e for e in (QUIZ, INCIDENTS, POLLING_PLACES, SHIFTED_VOLUNTEERS, CHECKLISTS)}
 
-# Grader column pattern: the maximum score is the number in the name.
-SCORE_KEY = r"^correct_answers_out_of_([0-9]+)$"
-
 
 def quiz_responses(sources: DataFrame, records: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Quiz responses of all enabled quiz bases with score, maximum and pass flag.
 
-    The grader column is found once per table: the first payload key (in
-    sorted order of its normalized name) that reads
+    The grader column is the table's first field whose name reads
     ``correct_answers_out_of_<n>``; ``n`` is the maximum.
     """
-    rows = harmonize(QUIZ, sources, records, current)
-    norm = F.regexp_replace(F.lower(F.col("k")), "[^a-z0-9]+", "_")
-    keys = (rows.select("base_id", "table_name", F.explode(F.map_keys("_m")).alias("k"))
-            .withColumn("nk", norm).filter(F.col("nk").rlike(SCORE_KEY))
-            .groupBy("base_id", "table_name").agg(F.min(F.struct("nk", "k")).alias("_g"))
-            .select("base_id", "table_name", F.col("_g.k").alias("_score_key"),
-                    F.regexp_extract("_g.nk", SCORE_KEY, 1).cast("long").alias("score_max")))
-    scored = rows.join(F.broadcast(keys), on=["base_id", "table_name"], how="left")
-    score = F.expr(P.long_sql("try_element_at(_m, _score_key)"))
-    scored = scored.withColumn("score", score).withColumn("passed", F.col("score") == F.col("score_max"))
+    scored = harmonize(QUIZ, sources, records, current).withColumn("passed", F.col("score") == F.col("score_max"))
     return scored.select(*COMMON_COLUMNS, "email", "email_raw", "full_name", "score", "score_max", "passed",
                          "role_id", "role_id_2", "shift_type")
 
@@ -417,6 +438,10 @@ def _sql_long(key: str, f: str = "fields") -> str:
     return f"cast(round(try_cast({_sql_text(key, f)} as double)) as bigint)"
 
 
+def _sql_phone(expr: str) -> str:
+    return f"nullif(right(regexp_replace({expr}, '[^0-9]', '', 'g'), 10), '')"
+
+
 def _sql_email(expr: str) -> str:
     trim = r"'^[\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]+|[\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]+$'"
     return f"nullif(lower(regexp_replace({expr}, {trim}, '', 'g')), '')"
@@ -484,7 +509,7 @@ select {_SQL_COMMON}, {_sql_long('Report ID')} as report_id,
   {_sql_text('Volunteer Name')} as volunteer_name, {_sql_text('Volunteer First Name')} as volunteer_first_name,
   {_sql_text('Volunteer Last Name')} as volunteer_last_name,
   {_sql_email(_sql_text('Volunteer Email'))} as volunteer_email, {_sql_text('Volunteer Email')} as volunteer_email_raw,
-  {_sql_text("Volunteer's Phone Number")} as volunteer_phone, {_sql_text('Source')} as source,
+  {_sql_phone(_sql_text("Volunteer's Phone Number"))} as volunteer_phone, {_sql_text('Source')} as source,
   case when json_exists(canonical_overrides, '$.incident_reports.caller') then null else {_sql_text('Caller')} end as caller,
   {_sql_text('Voting Issue Category')} as category, {_sql_text('Voting Method')} as voting_method,
   {_sql_first('Polling Place Name (from Polling Place)')} as polling_place_name,
@@ -519,7 +544,7 @@ v as (
   from b)
 select {_SQL_COMMON}, email_n as email, {_sql_text('Email')} as email_raw,
   {_sql_text('First Name')} as first_name, {_sql_text('Last Name')} as last_name,
-  {_sql_text('Full Name')} as full_name, {_sql_coalesce(('Phone Number', 'Phone'))} as phone,
+  {_sql_text('Full Name')} as full_name, {_sql_phone(_sql_coalesce(('Phone Number', 'Phone')))} as phone,
   county_n as county, {_sql_coalesce(('Zip', 'Zip Code'))} as zip_code,
   {_sql_long('Unique ID Column')} as unique_id,
   exists (select 1 from u where u.state = v.reg_state and u.e = v.email_n) as in_ptv

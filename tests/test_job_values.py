@@ -153,3 +153,34 @@ def test_incident_categories_are_learned_from_the_text(spark):
     got = {r.record_id: r for r in models.incident_category_model(reports).collect()}
     assert len(got) == len(rows) and got["x1"].suggested_category == "lines" and got["x2"].suggested_category == "machines"
     assert got["x1"].holdout_accuracy == 1.0
+
+
+def test_each_table_reads_a_column_from_one_field(spark):
+    # Made-up contacts: overrides beat candidates, candidates go in order, and a later field never fills in for an empty one.
+    payloads = [("b1", "r1", {"Phone": "555-0100", "Phone Number": "+1 (202) 555-0101", "Zip Code": "10001", "Email": "a@example.org"}),
+                ("b1", "r2", {"Phone": "555-0102", "Zip Code": "10002", "Other Mail": "B@example.org ", "Zip": None}),
+                ("b2", "r3", {"Phone": "n/a", "Email": "c@example.org", "Other Mail": "d@example.org", "County": "Kings"}),
+                ("b2", "r4", {"Phone": "12", "Email": "e@example.org"})]
+    records = spark.createDataFrame([(dt.date(2026, 8, 1), b, "Shifted Volunteers", r, json.dumps(p), 0, 0) for b, r, p in payloads],
+                                    "as_of_date date, base_id string, table_name string, airtable_record_id string, fields string, "
+                                    "airtable_created_time int, synced_at int")
+    overrides = json.dumps({"shifted_volunteers": {"email": "other_mail", "county": None, "full_name": "missing"}})
+    sources = spark.createDataFrame([("b1", "GA", "ga", True, "field_report", None, None), ("b2", "FL", "fl", True, "field_report", None, overrides)],
+                                    "base_id string, state string, bq_table_prefix string, enabled boolean, base_type string, "
+                                    "exclude_tables array<string>, canonical_overrides string")
+    accounts = spark.createDataFrame([("FL", "d@example.org")], "state string, email string")
+    got = {r.record_id: (r.phone, r.zip_code, r.email, r.county, r.in_ptv)
+           for r in harmonize.shifted_volunteers(sources, records, current_keys=accounts).collect()}
+    assert got == {"r1": ("2025550101", "10001", "a@example.org", None, False), "r2": (None, "10002", None, None, False),
+                   "r3": (None, None, "d@example.org", None, True), "r4": ("12", None, None, None, False)}
+
+
+def test_the_first_grader_field_in_order_gives_score_and_maximum(spark):
+    payloads = [{"Email": "a@example.org", "Correct Answers Out Of 9": 9, "Correct answers out of 12": 12}, {"Correct Answers Out Of 9": 9}]
+    records = spark.createDataFrame([(dt.date(2026, 8, 1), "q", "Quiz", f"r{i}", json.dumps(p), 0, 0) for i, p in enumerate(payloads)],
+                                    "as_of_date date, base_id string, table_name string, airtable_record_id string, fields string, "
+                                    "airtable_created_time int, synced_at int")
+    sources = spark.createDataFrame([("q", "GA", "ga", True, "quiz", None, None)], "base_id string, state string, bq_table_prefix string, "
+                                    "enabled boolean, base_type string, exclude_tables array<string>, canonical_overrides string")
+    got = {r.record_id: (r.score, r.score_max, r.passed) for r in harmonize.quiz_responses(sources, records).collect()}
+    assert got == {"r0": (12, 12, True), "r1": (None, 12, None)}
