@@ -201,7 +201,7 @@ def _newest_people(users: DataFrame) -> DataFrame:
 
 
 def unregistered_codes(users: DataFrame, targets: DataFrame, minimum: int = MIN_PEOPLE_FOR_TARGET) -> DataFrame:
-    """Current codes held by ``minimum`` or more active people that no target covers."""
+    """Current codes held by ``minimum`` or more active people that no target covers, most people first."""
     people = _newest_people(users).filter(F.col("is_active"))
     code = F.lower(strip_ws("source_code"))
     covered = targets.select(F.explode("source_codes").alias("code")).distinct()
@@ -209,7 +209,7 @@ def unregistered_codes(users: DataFrame, targets: DataFrame, minimum: int = MIN_
             .filter((F.col("code") != "") & ~F.col("code").isin(list(IGNORED_CODES))
                     & ~F.col("code").startswith(IGNORED_CODE_PREFIX)))
     counts = cand.groupBy("code").agg(F.count(F.lit(1)).alias("people")).filter(F.col("people") >= minimum)
-    return counts.join(F.broadcast(covered), on="code", how="left_anti")
+    return counts.join(F.broadcast(covered), on="code", how="left_anti").orderBy(F.desc("people"), "code")
 
 
 def export_roster(users: DataFrame, shift_totals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import identity, monitor, shifts, snapshots
 from rollcall.session import run_folder
 from rollcall.sources.tables import read_table
-from rollcall.sources.writes import read_slices, replace_snapshot_slice
+from rollcall.sources.writes import read_slices, replace_slices, replace_snapshot_slice
 
 # Snapshot day the daily jobs land and compare against.
 RUN_DAY = "2026-08-19"
@@ -99,13 +99,13 @@ def land_shift_snapshot(spark: SparkSession, data_dir: str, store: str | None =
     ``pulled`` names states whose pull succeeded, with or without rows, and
     ``failed`` those whose pull did not: the former are replaced, the latter
     keep their stored rows.  Each state's label (ok, empty, regressed or
-    failed) is added to ``pull_status`` beside the slices.
+    failed) replaces the day's label in ``pull_status`` beside the slices.
     """
     pulls = _shifts(spark, data_dir)
     store = store or run_folder(spark, "shift-slices")
     landed = _land(shifts.land_shift_slice(pulls, RUN_DAY), f"{store}/shift_volunteers", pulled, failed)
     labels = monitor.detect_scope_regression(pulls, RUN_DAY, failed=failed, pulled=pulled)
-    labels.withColumn("as_of_date", F.lit(RUN_DAY).cast("date")).write.mode("append").parquet(f"{store}/pull_status")
+    replace_slices(labels.withColumn("as_of_date", F.lit(RUN_DAY).cast("date")), f"{store}/pull_status")
     return landed
 
 

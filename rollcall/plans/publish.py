@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import monitor, publish, shifts
+from rollcall.operators import merges, monitor, publish, shifts
 from rollcall.session import run_folder
 from rollcall.sources.exports import write_target_exports
 from rollcall.sources.tables import read_table
@@ -122,3 +122,8 @@ def sync_shift_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_partner_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner export targets to propose: codes that the archive marks as external and no target covers."""
     return publish.seed_partner_targets(*(read_table(spark, data_dir, t) for t in ("user_pulls", "source_codes", "export_targets")))
+
+
+def destination_merge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination records that share an email, with what differs between them."""
+    return merges.destination_merge_list(*[read_table(spark, data_dir, t) for t in ("destination_rows", "upsert_targets", "shift_pulls")])
