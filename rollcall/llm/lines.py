@@ -31,8 +31,9 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(id, no, line) with lines numbered from 0."""
-    return docs.select("id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    """(place, line) of (id, mark, text); a place is id, mark and the line's number from 0."""
+    numbered = docs.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    return numbered.select(F.struct("id", "mark", "no").alias("place"), "line")
 
 
 def _keys(lines: DataFrame) -> DataFrame:
@@ -58,24 +59,25 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(id, no) of every line of (id, text) that an earlier one makes redundant."""
+    """(id, mark, no) of every line of (id, mark, text) that an earlier one makes redundant."""
     words = _words(F.col("line"))
     ends = F.when(F.size("words") >= NEAR_WORDS, F.array(
         F.xxhash64(F.lit("head"), F.slice("words", 1, NEAR_WORDS // 2)),
         F.xxhash64(F.lit("tail"), F.slice("words", -(NEAR_WORDS // 2), NEAR_WORDS // 2))))
+    # two hashes with different seeds make 128 bits, enough to tell all lines of a corpus apart
     lines = (_lines(docs).withColumn("line", _bare(F.col("line"))).filter("line <> ''").withColumn("words", words)
-             .select(F.struct("id", "no").alias("place"), F.xxhash64("line").alias("line"), ends.alias("ends")))
+             .select("place", F.xxhash64("line").alias("line"), F.xxhash64(F.lit(1), "line").alias("line2"), ends.alias("ends")))
     lines = stored(lines, "lines")
-    first = stored(lines.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"),
+    first = stored(lines.groupBy("line", "line2").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"),
                                              F.max(F.element_at("ends", 1)).alias("head"), F.max(F.element_at("ends", 2)).alias("tail")), "lines")
-    copies = first.filter("n > 1").select("line", F.col("place").alias("earliest"))
-    exact = lines.join(counted(copies), "line").filter("place > earliest").select("place")
+    copies = first.filter("n > 1").select("line", "line2", F.col("place").alias("earliest"))
+    exact = lines.join(counted(copies), ["line", "line2"]).filter("place > earliest").select("place")
 
     # one changed word leaves the first or the last few words as they were, so only lines that share those can be near
     halves = first.filter("head IS NOT NULL").select("line", "place", F.explode(F.array("head", "tail")).alias("half"))
     shared = stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half"), "lines")
     suspects = stored(halves.join(counted(shared), "half", "left_semi").select("place").distinct(), "lines")
-    texts = (_lines(docs).withColumn("place", F.struct("id", "no")).join(counted(suspects), "place", "left_semi")
+    texts = (_lines(docs).join(counted(suspects), "place", "left_semi")
              .select("place", words.alias("words")))
     hashes = F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(_MASK))
     texts = stored(texts.withColumn("hashes", hashes), "lines")
@@ -90,7 +92,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
              .select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other")).distinct())
     near = (pairs.join(texts.drop("hashes"), "place").join(texts.select(F.col("place").alias("other"), F.col("words").alias("earlier")), "other")
             .filter(_one_word_apart(F.col("words"), F.col("earlier"))).select("place"))
-    return exact.unionByName(near).distinct().select("place.id", "place.no")
+    return exact.unionByName(near).distinct().select("place.*")
+
+
+def _kept(parts: Column, dropped: Column) -> Column:
+    """``parts`` without those whose numbers are in the sorted array ``dropped``, in one pass over both."""
+    def between(both: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), both["dropped"], F.array(F.size(both["parts"])))
+        # slices between one dropped line and the next
+        return F.flatten(F.transform(F.arrays_zip(F.slice(edges, 1, F.size(edges) - 1).alias("a"), F.slice(edges, 2, F.size(edges) - 1).alias("b")),
+                                     lambda e: F.slice(both["parts"], e["a"] + 2, e["b"] - e["a"] - 1)))
+    # the lambda binds the lines, which would else be split anew for each slice
+    return F.flatten(F.transform(F.array(F.struct(parts.alias("parts"), dropped.alias("dropped"))), between))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,18 +112,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A line goes if an earlier one is equal up to white space around it, or,
     from eight words on, if an earlier one differs by one word.  Blank lines
     stay.  Every row and column stays; a text may become
-    empty.  NULL texts stay NULL with no lines.  Rows that repeat an id share
-    what is dropped, and NULL ids are one document.  Columns named n_lines or
-    n_dropped are replaced.
+    empty.  NULL texts stay NULL with no lines.  Different texts with one id, or
+    none, are documents of their own; rows equal in both are one document and
+    keep the same lines.  Columns named n_lines or n_dropped are replaced.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    dropped = stored(repeated_lines(rows).groupBy(F.col("id").alias("_id")).agg(F.collect_set("no").alias("_drop")), "lines")
-    joined = docs.join(counted(dropped), docs[id_col].eqNullSafe(dropped["_id"]), "left").drop("_id")
+    key = {"_id": F.col(id_col), "_mark": F.xxhash64(text_col)}
+    rows = docs.select(key["_id"].alias("id"), key["_mark"].alias("mark"), F.col(text_col).alias("text"))
+    dropped = repeated_lines(rows).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.sort_array(F.collect_set("no")).alias("_drop"))
+    dropped = stored(dropped, "lines")
+    joined = docs.join(counted(dropped, weight=1 + F.size("_drop")), key["_id"].eqNullSafe(dropped["_id"]) & (key["_mark"] == dropped["_mark"]), "left")
     parts = F.split(text_col, "\n")
-    kept = F.filter(parts, lambda line, no: ~F.array_contains("_drop", no))
     return joined.withColumns({
         "n_lines": F.coalesce(F.size(parts), F.lit(0)).cast("long"), "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long"),
-        text_col: F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))}).drop("_drop")
+        text_col: F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(_kept(parts, F.col("_drop")), "\n"))}
+    ).drop("_drop", "_id", "_mark")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 Byte-level BPE never merges across the pieces that its split pattern makes, so
 the ids of a text are those of its pieces in a row.  The pieces of a block of
 texts are found with array operations, and each piece is encoded by the
-``tokenizers`` library only when a bounded cache does not hold it.
+``tokenizers`` library only when a bounded cache does not hold it.  Texts that
+hold one of the file's added tokens, and all texts if the file splits or
+normalizes in another way, are encoded by the library as a whole.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import sys
 import unicodedata
@@ -70,7 +73,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_file(path)
-        self._model.encode_special_tokens = True
+        parts = json.loads(self._model.to_str())
+        split = parts["pre_tokenizer"] or {}
+        self._by_pieces = (parts["model"]["type"] == "BPE" and not parts["normalizer"] and not parts["model"].get("ignore_merges")
+                           and (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) == ("ByteLevel", False, True))
+        self._added = [t.content for t in self._model.get_added_tokens_decoder().values()]
         self.vocabulary = self._model.get_vocab_size()
         self._clear()
 
@@ -121,12 +128,16 @@ class Encoder:
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """Ids of each text, as uint32 arrays."""
+        whole = [not self._by_pieces or any(token in t for token in self._added) for t in texts]
         for a, b in blocks(texts):
-            ids, counts = self._encode_block(texts[a:b])
+            ids, counts = self._encode_block(["" if w else t for t, w in zip(texts[a:b], whole[a:b])])
             end = 0
-            for n in counts.tolist():
-                yield ids[end: end + n]
-                end += n
+            for i, n in enumerate(counts.tolist(), a):
+                if whole[i]:
+                    yield np.array(self._model.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield ids[end: end + n]
+                    end += n
 
 
 @functools.cache
