@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
     """First line of every file, one row per file.
 
