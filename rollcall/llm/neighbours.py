@@ -1,10 +1,12 @@
 """Nearest neighbours of vectors through balanced posting lists.
 
-Every vector is filed under several of the centroids near it, so that those
-at a border are found from either side.  A search walks a small graph of the
-centroids, which every task holds in memory, and reads the lists whose
-centroid is hardly farther than the nearest one, and as many more as it takes
-to hold all the rows asked for.
+Every vector is filed under the nearest centroid, and one at a border under
+the next one too, so that it is found from either side.  A search walks a small
+graph of the centroids, which every task holds in memory, and reads the lists
+whose centroid is not much farther than the nearest one, and as many more as it
+takes to hold all the rows asked for.  How much farther is measured: a few
+vectors are compared with the whole table, and the bound is set where it would
+have found most of their true neighbours.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ from rollcall.sources.tables import read_table
 
 # Centroids are fitted on this many vectors, picked by a hash of their ids; all vectors are indexed.
 SAMPLE = 32_768
-# There is a list for each root of the number of vectors, as long as sixteen sampled vectors shape each.
-MOST_LISTS = SAMPLE // 16
-# Lists that a vector is filed in, and how much farther than the nearest centroid theirs may be.
-COPIES, FILED = 8, 1.3
-# Lists that a search considers, and how much farther than the nearest centroid those may be that it always reads.
-BEAM, READ = 48, 1.5
+# There are so many lists for each root of the number of vectors, as long as sixteen sampled vectors shape each.
+LISTS, MOST_LISTS = 4, SAMPLE // 16
+# Lists that a vector is filed in at most, and how much farther than the nearest centroid the others may be.
+COPIES, FILED = 2, 1.05
+# Share of the true neighbours that searches should find, and vectors that are compared with all others to see what that takes.
+GOAL, TRIALS = 0.96, 64
+# Centroids that a vector looks at to be filed.
+BEAM = 12
 # Links of each centroid to near ones and to distant ones.
 NEAR_LINKS, FAR_LINKS = 16, 4
 # Longer lists are searched in blocks of about this many vectors.
@@ -92,18 +96,40 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def lists_to_read(points: np.ndarray, centroids: np.ndarray, links: np.ndarray, homes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+def lists_to_file(points: np.ndarray, centroids: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, list, home) of each list that a point is filed in; its home is the nearest."""
+    lists, apart = search_centroids(points, centroids, links)
+    row, at = np.nonzero((apart <= FILED * apart[:, :1]) & np.isfinite(apart) & (np.arange(apart.shape[1]) < COPIES))
+    return row, lists[row, at], at == 0
+
+
+def reach_of_searches(asked: np.ndarray, row: np.ndarray, found: np.ndarray, centroids: np.ndarray, links: np.ndarray) -> tuple[float, int]:
+    """How much farther than the nearest centroid a search must read, and how many lists to look at for that.
+
+    ``found`` are the true neighbours of ``asked``, each of the one in its ``row``.
+    """
+    apart = np.sqrt(squared_distances(asked, centroids))
+    ratio = apart / np.maximum(apart.min(1), 1e-12)[:, None]
+    filed, lists, _ = lists_to_file(found, centroids, links)
+    needed = np.full(len(found), np.inf)
+    np.minimum.at(needed, filed, ratio[row[filed], lists])
+    bound = float(np.quantile(needed, GOAL, method="higher")) if len(needed) else 1.0
+    return bound, min(len(centroids), 16 + int(1.2 * (ratio <= bound).sum(1).max(initial=0)))
+
+
+def lists_to_read(points: np.ndarray, centroids: np.ndarray, links: np.ndarray, homes: np.ndarray, least: int,
+                  bound: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, list) of each list that a search for a point reads.
 
     ``homes`` counts the vectors nearest to each centroid.  As every vector has
     one home, lists that are home to ``least`` vectors hold as many different
     ones, so each search goes on to farther lists until it has that many.
     """
-    lists, apart = search_centroids(points, centroids, links)
+    lists, apart = search_centroids(points, centroids, links, beam)
     found = np.isfinite(apart)
     held = np.cumsum(np.where(found, homes[lists], 0), axis=1)
     before = np.concatenate((np.zeros((len(points), 1), np.int64), held[:, :-1]), axis=1)
-    row, at = np.nonzero(found & ((apart <= READ * apart[:, :1]) | (before < least)))
+    row, at = np.nonzero(found & ((apart <= bound * apart[:, :1]) | (before < least)))
     rows, read = [row], [lists[row, at]]
     for short in np.flatnonzero(held[:, -1] < least):
         others = np.setdiff1d(np.arange(len(centroids)), lists[short][found[short]])
@@ -114,7 +140,28 @@ def lists_to_read(points: np.ndarray, centroids: np.ndarray, links: np.ndarray,
     return np.concatenate(rows), np.concatenate(read)
 
 
-def _wanted(points: DataFrame, index: tuple, homes: np.ndarray, least: int) -> DataFrame:
+def _true_neighbours(points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Some vectors, and the ``k`` nearest others of each by comparison with all, after the row of the one they belong to."""
+    trials = points.orderBy(F.xxhash64(F.lit(2), "point"), "point").limit(TRIALS).select("point", "vector").toArrow().combine_chunks()
+    own, asked = trials["point"].to_numpy(), _matrix(trials["vector"].combine_chunks())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = _matrix(batch["vector"])
+            apart = squared_distances(asked, vectors)
+            apart[own[:, None] == batch["point"].to_numpy()] = np.inf
+            near = np.argsort(apart, axis=1)[:, :k]
+            row = np.repeat(np.arange(len(own)), near.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(apart[row, near.ravel()]), batch["vector"].take(pa.array(near.ravel()))],
+                                             ["row", "apart", "vector"])
+
+    nth = F.row_number().over(Window.partitionBy("row").orderBy("apart"))
+    near = points.select("point", "vector").mapInArrow(run, "row bigint, apart double, vector array<double>").filter("apart < double('inf')")
+    best = near.withColumn("nth", nth).filter(F.col("nth") <= k).select("row", "vector").toArrow().combine_chunks()
+    return asked, best["row"].to_numpy(), _matrix(best["vector"].combine_chunks()).reshape(-1, asked.shape[1])
+
+
+def _wanted(points: DataFrame, index: tuple, homes: np.ndarray, least: int, reach: tuple[float, int]) -> DataFrame:
     """(list, point, vector): each point under the lists that a search for it reads."""
     shipped = points.sparkSession.sparkContext.broadcast((*index, homes))
 
@@ -122,7 +169,7 @@ def _wanted(points: DataFrame, index: tuple, homes: np.ndarray, least: int) -> D
         for batch in batches:
             for a in range(0, len(batch), 512):
                 part = batch.slice(a, 512)
-                row, lists = lists_to_read(_matrix(part["vector"]), *shipped.value, least)
+                row, lists = lists_to_read(_matrix(part["vector"]), *shipped.value, least, *reach)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lists), part["point"].take(pa.array(row)), part["vector"].take(pa.array(row))], ["list", "point", "vector"])
 
@@ -137,21 +184,21 @@ def _filed(points: DataFrame, index: tuple) -> DataFrame:
         for batch in batches:
             for a in range(0, len(batch), 512):
                 part = batch.slice(a, 512)
-                lists, apart = search_centroids(_matrix(part["vector"]), *shipped.value)
-                row, at = np.nonzero((apart <= FILED * apart[:, :1]) & np.isfinite(apart) & (np.arange(apart.shape[1]) < COPIES))
+                row, lists, home = lists_to_file(_matrix(part["vector"]), *shipped.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists[row, at]), pa.array(at == 0), part["point"].take(pa.array(row)), part["vector"].take(pa.array(row))],
+                    [pa.array(lists), pa.array(home), part["point"].take(pa.array(row)), part["vector"].take(pa.array(row))],
                     ["list", "home", "point", "vector"])
 
     return points.select("point", "vector").mapInArrow(run, "list bigint, home boolean, point bigint, vector array<double>")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest rows of each query, without itself.
+    """(query_id, rank, vec_id, score, compared): the ``k`` nearest rows of each query, without itself.
 
     ``vectors`` are (vec_id, embedding) and ``queries`` holds some of their
     vec_ids.  ``score`` is the Euclidean distance in double precision; ties go
-    to the smaller id.  Vectors that are NULL, zero, or hold NULL or non-finite
+    to the smaller id.  ``compared`` counts the vectors in the lists that the
+    search read.  Vectors that are NULL, zero, or hold NULL or non-finite
     components take no part, and nor do those without an id or of another
     length than most.  Rows that repeat an id and vector count once.
     """
@@ -172,19 +219,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     total = points.count()
     sample = points.select("vector").orderBy(F.xxhash64("point"), "point").limit(SAMPLE).toArrow()["vector"].combine_chunks()
     if not total:
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    centroids = fit_centroids(_matrix(sample), max(1, min(int(total ** 0.5), MOST_LISTS)))
+        return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"),
+                           F.lit(0).cast("long").alias("compared"))
+    lists = max(1, min(int(LISTS * total ** 0.5), total // 16, MOST_LISTS))
+    centroids = fit_centroids(_matrix(sample), lists)
     index = (centroids, link_centroids(centroids))
+    reach = reach_of_searches(*_true_neighbours(points, k), *index)
 
     filed = stored(_filed(points, index), "neighbours")
     homes = np.zeros(len(centroids), np.int64)
     for r in filed.filter("home").groupBy("list").count().collect():
         homes[r["list"]] = r["count"]
-    blocks = filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    blocks = filed.groupBy("list").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     blocks = stored(blocks, "neighbours")
     held = filed.join(F.broadcast(blocks), "list").withColumn("block", F.expr("int(pmod(xxhash64(point), blocks))"))
     wanted = points.join(asked.select(F.col("query").alias("point")).distinct(), "point")
-    read = stored(_wanted(wanted, index, homes, k + 1).join(F.broadcast(blocks), "list")
+    read = stored(_wanted(wanted, index, homes, k + 1, reach).join(F.broadcast(blocks), "list")
                   .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))), "neighbours")
 
     def best(held: pa.Table, asked: pa.Table) -> pa.Table:
@@ -204,9 +254,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             .applyInArrow(best, "query bigint, point bigint, score double").distinct())
     nth = F.row_number().over(Window.partitionBy("query").orderBy("score", "point"))
     near = near.withColumn("nth", nth).filter(F.col("nth") <= k + 1).join(points.select("point", "ids"), "point")
+    work = read.filter("block = 0").groupBy(F.col("point").alias("query")).agg(F.sum("n").alias("compared"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (near.join(asked, "query").select("query_id", F.explode("ids").alias("vec_id"), "score").filter("vec_id <> query_id")
-            .withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    return (near.join(asked, "query").join(work, "query").select("query_id", F.explode("ids").alias("vec_id"), "score", "compared").filter("vec_id <> query_id")
+            .withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "compared"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

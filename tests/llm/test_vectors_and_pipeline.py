@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from rollcall.llm import neighbours
@@ -40,6 +41,20 @@ def test_small_tables_and_tight_groups_fill_every_result(spark):
         assert {x.query_id: x["count"] for x in found} == {i: min(10, len(matrix) - 1) for i in range(len(matrix))}
 
 
+def test_a_large_table_is_searched_in_a_tenth_of_the_comparisons(spark):
+    r = np.random.default_rng(9)
+    places = r.normal(size=(50_000, 6)) @ r.normal(size=(6, 24)) + 0.05 * r.normal(size=(50_000, 24))
+    table = pa.table({"vec_id": np.arange(len(places)), "embedding": list(places)})
+    rows = spark.createDataFrame(table).repartition(8)
+    found = neighbours.nearest_neighbours(rows, rows.filter("vec_id % 500 = 0")).toPandas()
+    hits = 0
+    for q, near in found.groupby("query_id"):
+        apart = ((places - places[q]) ** 2).sum(1)
+        apart[q] = np.inf
+        hits += len({*near.vec_id} & {*np.argpartition(apart, 10)[:10]})
+    assert len(found) == 1000 and hits >= 0.9 * len(found) and found.compared.mean() < 0.1 * len(places)
+
+
 def test_stages_keep_the_columns_and_most_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = read_table(spark, folder, "documents")
