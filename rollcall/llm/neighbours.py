@@ -28,7 +28,7 @@ LISTS, MOST_LISTS = 4, SAMPLE // 16
 # Lists that a vector is filed in at most, and how much farther than the nearest centroid the others may be.
 COPIES, FILED = 2, 1.05
 # Share of the true neighbours that searches should find, and vectors that are compared with all others to see what that takes.
-GOAL, TRIALS = 0.96, 64
+GOAL, TRIALS = 0.92, 64
 # Centroids that a vector looks at to be filed.
 BEAM = 12
 # Links of each centroid to near ones and to distant ones.
@@ -47,13 +47,16 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarra
     centroids = sample[rng.choice(len(sample), lists, replace=False)].copy()
     burden = np.zeros(lists)
     for _ in range(rounds):
-        apart = squared_distances(sample, centroids)
-        nearest = (apart + burden).argmin(1)
+        nearest, closest = np.zeros(len(sample), np.int64), 0.0
+        for a in range(0, len(sample), 1024):
+            apart = squared_distances(sample[a: a + 1024], centroids)
+            nearest[a: a + 1024] = (apart + burden).argmin(1)
+            closest += apart.min(1).sum()
         size = np.bincount(nearest, minlength=lists)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         centroids = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centroids)
-        burden += 0.02 * apart.min(1).mean() * (size * lists / len(sample) - 1)
+        burden += 0.02 * closest / len(sample) * (size * lists / len(sample) - 1)
     return centroids
 
 
@@ -104,17 +107,20 @@ def lists_to_file(points: np.ndarray, centroids: np.ndarray, links: np.ndarray)
 
 
 def reach_of_searches(asked: np.ndarray, row: np.ndarray, found: np.ndarray, centroids: np.ndarray, links: np.ndarray) -> tuple[float, int]:
-    """How much farther than the nearest centroid a search must read, and how many lists to look at for that.
+    """How much farther than the nearest centroid a search must read, and how many lists at most.
 
-    ``found`` are the true neighbours of ``asked``, each of the one in its ``row``.
+    ``found`` are the true neighbours of ``asked``, each of the one in its
+    ``row``.  Either limit alone may lose half of what the goal leaves out.
     """
     apart = np.sqrt(squared_distances(asked, centroids))
     ratio = apart / np.maximum(apart.min(1), 1e-12)[:, None]
     filed, lists, _ = lists_to_file(found, centroids, links)
-    needed = np.full(len(found), np.inf)
-    np.minimum.at(needed, filed, ratio[row[filed], lists])
-    bound = float(np.quantile(needed, GOAL, method="higher")) if len(needed) else 1.0
-    return bound, min(len(centroids), 16 + int(1.2 * (ratio <= bound).sum(1).max(initial=0)))
+    limits = []
+    for cost in (ratio, np.argsort(np.argsort(apart, axis=1), axis=1) + 1):
+        needed = np.full(len(found), np.inf)
+        np.minimum.at(needed, filed, cost[row[filed], lists])
+        limits.append(float(np.quantile(needed, (1 + GOAL) / 2, method="higher")) if len(needed) else 1.0)
+    return limits[0], int(limits[1])
 
 
 def lists_to_read(points: np.ndarray, centroids: np.ndarray, links: np.ndarray, homes: np.ndarray, least: int,
