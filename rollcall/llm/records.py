@@ -137,7 +137,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """
     index = spark.read.schema("file string, doc_id bigint, position bigint, n_tokens bigint, ids_crc32 bigint").parquet(f"{folder}/index")
     # tokens before each file come from one row per file; those before a record in it from its own file's rows
-    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # files are put in order by number: by name, part-100000 would come before part-99999
+    number = F.regexp_extract("file", "^part-([0-9]+)", 1).cast("long")
+    before = F.coalesce(F.sum("n").over(Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", before.alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("position")) - F.col("n_tokens")
     return index.withColumn("inside", inside).join(files, "file").select(
