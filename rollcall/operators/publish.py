@@ -182,27 +182,37 @@ def route_to_targets(users: DataFrame, targets: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def _newest_people(users: DataFrame) -> DataFrame:
-    """Per person: newest row's attributes, first and last seen, codes ever, presence on the latest day."""
+# What a person's newest row tells, in the order that breaks ties after its day and id.
+PERSON_COLUMNS = ("source_code", "first_name", "last_name", "phone_number", "county", "zip_code", "role", "training",
+                  "join_date", "shifted", "email_raw")
+
+
+def _newest_people(users: DataFrame, columns: tuple[str, ...] = PERSON_COLUMNS) -> DataFrame:
+    """Per person: newest row's attributes, first and last seen, codes ever, presence on the latest day.
+
+    ``columns`` are the first of PERSON_COLUMNS.  Most pulls repeat what the
+    day before said, so equal rows of different days become one before the
+    newest is sought: memory then grows with people, not with pulls.
+    """
     rows = users.withColumn("email_raw", F.col("email")).withColumn("email", email_key("email")).filter(
         F.col("email").isNotNull())
+    rows = rows.groupBy("state", "email", "id", *columns).agg(
+        F.max("as_of_date").alias("as_of_date"), F.min("as_of_date").alias("_first"))
     code = F.lower(F.col("source_code"))
     agg = rows.groupBy("state", "email").agg(
-        F.max(F.struct("as_of_date", "id", "source_code", "first_name", "last_name", "phone_number", "county",
-                       "zip_code", "role", "training", "join_date", "shifted", "email_raw")).alias("_n"),
-        F.min("as_of_date").alias("first_seen_date"), F.max("as_of_date").alias("last_seen_date"),
+        F.max(F.struct("as_of_date", "id", *columns)).alias("_n"),
+        F.min("_first").alias("first_seen_date"), F.max("as_of_date").alias("last_seen_date"),
         F.array_sort(F.collect_set(F.when(code != "", code))).alias("source_codes_ever"))
     latest = F.broadcast(scope_latest_dates(users, ["state"]).withColumnRenamed("as_of_date", "ptv_as_of_date"))
     agg = agg.join(latest, on="state")
-    return agg.select("state", "email", *[F.col(f"_n.{c}").alias(c) for c in (
-        "id", "source_code", "first_name", "last_name", "phone_number", "county", "zip_code", "role", "training",
-        "join_date", "shifted", "email_raw")], "first_seen_date", "last_seen_date", "source_codes_ever",
-        (F.col("last_seen_date") == F.col("ptv_as_of_date")).alias("is_active"), "ptv_as_of_date")
+    return agg.select("state", "email", *[F.col(f"_n.{c}").alias(c) for c in ("id", *columns)], "first_seen_date",
+                      "last_seen_date", "source_codes_ever",
+                      (F.col("last_seen_date") == F.col("ptv_as_of_date")).alias("is_active"), "ptv_as_of_date")
 
 
 def unregistered_codes(users: DataFrame, targets: DataFrame, minimum: int = MIN_PEOPLE_FOR_TARGET) -> DataFrame:
     """Current codes held by ``minimum`` or more active people that no target covers, most people first."""
-    people = _newest_people(users).filter(F.col("is_active"))
+    people = _newest_people(users, PERSON_COLUMNS[:1]).filter(F.col("is_active"))
     code = F.lower(strip_ws("source_code"))
     covered = targets.select(F.explode("source_codes").alias("code")).distinct()
     cand = (people.select(code.alias("code"))

@@ -1,10 +1,11 @@
 """The roster, its activity feed and the attendance model on hand-built rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from rollcall.operators import boards, identity, models, roster
+from rollcall.operators import boards, identity, models, publish, roster
 
 USERS = ("as_of_date date, id long, email string, join_date string, phone_number string, first_name string, last_name string, "
          "county string, zip_code string, source_code string, shifted string, training string, role string, state string")
@@ -96,3 +97,20 @@ def test_attendance_is_judged_on_later_sessions_and_counts_a_registration_once(s
     assert sorted(r.registration_id for r in got) == list(range(40)) and {r.as_of_date for r in got} == {D19}
     # A model that had seen the later sessions would not get all of them wrong.
     assert {r.holdout_accuracy for r in got} == {0.0}
+
+
+def test_repeated_pulls_become_one_row_before_people_are_ranked(spark):
+    # Made-up accounts: 20 days of the same two rows, and a last day on which one of them changed.
+    days = [dt.date(2026, 8, 1) + dt.timedelta(d) for d in range(20)]
+    rows = [(d, i, f"P{i}@example.org", None, None, "Ann", None, None, None, "Club", None, None, None, "NE") for d in days for i in (1, 2)]
+    rows += [(dt.date(2026, 8, 21), 1, "p1@example.org ", None, None, "Anna", None, None, None, "union", None, None, None, "NE")]
+    people = publish._newest_people(spark.createDataFrame(rows, USERS))
+    got = {r.email: r for r in people.collect()}
+    assert [(r.first_name, r.source_codes_ever, r.is_active, r.first_seen_date) for r in (got["p1@example.org"], got["p2@example.org"])] == [
+        ("Anna", ["club", "union"], True, days[0]), ("Ann", ["club"], False, days[0])]
+    targets = spark.createDataFrame([], "source_codes array<string>")
+    popular = publish.unregistered_codes(spark.createDataFrame(rows, USERS), targets, 1)
+    assert [tuple(r) for r in popular.collect()] == [("union", 1)]
+    for job, last in ((people, "email_raw"), (popular, "source_code")):
+        grouped = re.findall(r"Aggregate \[([^\]]*)\]", job._jdf.queryExecution().optimizedPlan().toString())
+        assert any("id#" in keys and last in keys for keys in grouped)
